@@ -25,9 +25,15 @@ SEASONAL_KEYS = ("account_id", "business_unit")
 
 # ---------------------------------------------------------------- seasonal
 
-def seasonal_population(t: Tables) -> DataFrame:
-    """Account base of the seasonal products with flags and waterfall reason."""
-    base = elig.account_base(t.account_profile, t.card_accounts, P.SEASONAL.products)
+def seasonal_population(t: Tables, with_card: bool = True) -> DataFrame:
+    """Account base of the seasonal products with flags and waterfall reason.
+
+    The flags use profile columns only, so counting jobs skip the card join
+    (``with_card=False``); card_accounts holds one row per account, so the
+    left join never changes the population.
+    """
+    base = elig.account_base(t.account_profile, t.card_accounts if with_card else None,
+                             P.SEASONAL.products)
     return elig.waterfall_reason(elig.exclusion_flags(base), P.SEASONAL.rules)
 
 
@@ -129,7 +135,8 @@ def exclusion_flags(spark: SparkSession, root: str) -> DataFrame:
 
 def waterfall_reason(spark: SparkSession, root: str) -> DataFrame:
     """First seasonal exclusion rule per account, or 'passed'."""
-    return seasonal_population(Tables(spark, root)).select("account_id", "product", "reason")
+    return seasonal_population(Tables(spark, root), with_card=False).select(
+        "account_id", "product", "reason")
 
 
 def eligible_base(spark: SparkSession, root: str) -> DataFrame:
@@ -141,7 +148,8 @@ def eligible_base(spark: SparkSession, root: str) -> DataFrame:
 
 def seasonal_waterfall_report(spark: SparkSession, root: str) -> DataFrame:
     """Accounts removed per seasonal rule, running totals and passed."""
-    return elig.waterfall_report(seasonal_population(Tables(spark, root)), P.SEASONAL.rules)
+    return elig.waterfall_report(seasonal_population(Tables(spark, root), with_card=False),
+                                 P.SEASONAL.rules)
 
 
 def exclusion_flag_combinations(spark: SparkSession, root: str) -> DataFrame:

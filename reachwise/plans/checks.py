@@ -84,7 +84,7 @@ def audience_checks(spark: SparkSession, root: str) -> DataFrame:
 
     dup = (audience.groupBy("customer_id", "business_unit").agg(F.count(F.lit(1)).alias("n"))
            .where(F.col("n") > 1).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("detail")))
-    wf = elig.waterfall_report(A.seasonal_population(t), pre.rules)
+    wf = elig.waterfall_report(A.seasonal_population(t, with_card=False), pre.rules)
     wsum = wf.agg((F.sum("accounts") - F.max("total")).alias("detail"))
     unassigned = real.agg(F.count_if(F.col("segment").isNull() | F.col("tier").isNull()
                                      | F.col("target").isNull() | F.col("offer").isNull()).alias("detail"))

@@ -9,7 +9,8 @@ import os
 
 import pytest
 
-from reachwise.plans import audiences, audiences_sql
+from reachwise.plans import (audiences, audiences_sql, checks, onboarding, onboarding_sql, reports,
+                            reports_sql)
 from tests.conftest import assert_same, data_dir, duck
 
 CASES = {
@@ -52,3 +53,57 @@ def test_matches_reference_sql(spark, name, folder):
     root = os.path.join(data_dir(), folder)
     query, sql = CASES[name]
     assert_same(query(spark, root), duck(root), sql)
+
+
+
+
+ONBOARDING_CASES = {
+    "onboarding_cohort": (onboarding.onboarding_cohort, onboarding_sql.ONBOARDING_COHORT_SQL),
+    "normalize_merchant": (onboarding.normalize_merchant, onboarding_sql.NORMALIZE_MERCHANT_SQL),
+    "activity_flags": (onboarding.activity_flags, onboarding_sql.ACTIVITY_FLAGS_SQL),
+    "task_score": (onboarding.task_score, onboarding_sql.TASK_SCORE_SQL),
+    "hash_holdout": (onboarding.hash_holdout, onboarding_sql.HASH_HOLDOUT_SQL),
+    "first_milestones": (onboarding.first_milestones, onboarding_sql.FIRST_MILESTONES_SQL),
+    "activity_totals": (onboarding.activity_totals, onboarding_sql.ACTIVITY_TOTALS_SQL),
+    "onboarding_status": (onboarding.onboarding_status_rows, onboarding_sql.ONBOARDING_STATUS_SQL),
+    "onboarding_milestones": (onboarding.onboarding_milestones_rows,
+                              onboarding_sql.ONBOARDING_MILESTONES_SQL),
+    "onboarding_funnel": (onboarding.onboarding_funnel_rows, onboarding_sql.ONBOARDING_FUNNEL_SQL),
+    "funnel_stage_counts": (onboarding.funnel_stage_counts, onboarding_sql.FUNNEL_STAGE_COUNTS_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(ONBOARDING_CASES))
+def test_onboarding_matches_reference_sql(spark, name, folder):
+    root = os.path.join(data_dir(), folder)
+    query, sql = ONBOARDING_CASES[name]
+    assert_same(query(spark, root), duck(root), sql)
+
+
+REPORT_CASES = {
+    "parse_campaign_name": (reports.parse_campaign_name, reports_sql.PARSE_CAMPAIGN_NAME_SQL),
+    "select_campaigns": (reports.select_campaigns, reports_sql.SELECT_CAMPAIGNS_SQL),
+    "contact_events": (reports.contact_events, reports_sql.CONTACT_EVENTS_SQL),
+    "offer_labels": (reports.offer_labels, reports_sql.OFFER_LABELS_SQL),
+    "drop_test_rows": (reports.drop_test_rows, reports_sql.DROP_TEST_ROWS_SQL),
+    "attribute_engagement": (reports.attribute_engagement, reports_sql.ATTRIBUTE_ENGAGEMENT_SQL),
+    "seasonal_report": (reports.seasonal_report_rows, reports_sql.SEASONAL_REPORT_SQL),
+    "travel_report": (reports.travel_report_rows, reports_sql.TRAVEL_REPORT_SQL),
+    "rate_report": (reports.rate_report_rows, reports_sql.RATE_REPORT_SQL),
+    "report_stage_counts": (reports.report_stage_counts, reports_sql.REPORT_STAGE_COUNTS_SQL),
+    "holdout_spend_comparison": (reports.holdout_spend_comparison,
+                                 reports_sql.HOLDOUT_SPEND_COMPARISON_SQL),
+    "frequency": (checks.frequency, reports_sql.FREQUENCY_SQL),
+    "crosstab": (checks.crosstab, reports_sql.CROSSTAB_SQL),
+    "duplicate_rows": (checks.duplicate_rows, reports_sql.DUPLICATE_ROWS_SQL),
+    "profile": (checks.profile, reports_sql.PROFILE_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(REPORT_CASES))
+def test_reports_match_reference_sql(spark, name, folder):
+    root = os.path.join(data_dir(), folder)
+    query, sql = REPORT_CASES[name]
+    assert_same(query(spark, root), duck(root), sql)
