@@ -94,8 +94,18 @@ SEASONAL_AUDIENCE_COLUMNS = (
 
 
 def build_seasonal_real(t: Tables) -> DataFrame:
-    """Real audience rows: segment, tier, capped target, offer and holdout."""
-    capped = build_seasonal_capped(build_seasonal_segmented(t))
+    """Real audience rows: segment, tier, capped target, offer and holdout.
+
+    The tiered rows (one per eligible account and unit, far smaller than the
+    transactions behind them) are checkpointed first: each exact draw reads
+    its input twice (counts and ranks), and without the cut every draw would
+    recompute the transaction aggregates.
+    """
+    tiered = materialize(build_seasonal_tier(t))
+    segmented = exp.split_arms(
+        tiered, SEASONAL_KEYS, ["product"], P.SEASONAL_ARM_SHARE, P.SEASONAL_ARM_SALT,
+        P.SEASONAL_ARM_LABEL, offers.partner_segment(P.PARTNER_SEGMENTS), tiebreak=SCORES)
+    capped = build_seasonal_capped(segmented)
     held = exp.stratified_holdout(capped, SEASONAL_KEYS, ["tier"], P.SEASONAL.holdout_fraction,
                                   P.SEASONAL.holdout_salt, tiebreak=SCORES)
     return (held.withColumns({
@@ -274,7 +284,7 @@ TRAVEL_AUDIENCE_COLUMNS = (
 
 
 def build_travel_real(t: Tables) -> DataFrame:
-    tiered = build_travel_tier(t).where(F.col("tier").isNotNull())
+    tiered = materialize(build_travel_tier(t).where(F.col("tier").isNotNull()))
     offered = offers.spend_target(tiered, P.TRAVEL.tiers, "quarter_mean", P.TRAVEL.step)
     capped = offers.cap_target(offered, P.TRAVEL.cap, "credit_limit_rounded")
     held = exp.stratified_holdout(capped, ["account_id"], ["tier"], P.TRAVEL.holdout_fraction,
@@ -357,7 +367,7 @@ def build_rate_suppressed(t: Tables) -> DataFrame:
 
 
 def build_rate_arms(t: Tables) -> DataFrame:
-    return exp.nested_split(build_rate_suppressed(t), ["account_id"], [], P.RATE.arms,
+    return exp.nested_split(materialize(build_rate_suppressed(t)), ["account_id"], [], P.RATE.arms,
                             P.RATE.arm_share, P.RATE.arm_salt, P.RATE.second_share,
                             P.RATE.second_salt)
 

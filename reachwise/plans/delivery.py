@@ -73,7 +73,7 @@ def export_dated_csv(spark: SparkSession, root: str, out_root: str | None = None
                      run_date: dt.date = EXPORT_DATE) -> DataFrame:
     """Export the onboarding status and milestone tables as dated CSV folders."""
     out_root = out_root or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "exports")
-    inp = onboarding.OnboardingInputs(Tables(spark, root))
+    inp = onboarding.OnboardingInputs(Tables(spark, root), shared=True)
     status = onboarding.build_status(inp)
     tables = {
         "onboarding_status": status.drop("in_programme"),

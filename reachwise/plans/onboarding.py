@@ -14,17 +14,22 @@ from reachwise import presets as P
 from reachwise.operators import engagement as eng
 from reachwise.operators import experiments as exp
 from reachwise.operators import onboarding as ob
+from reachwise.session import materialize
 from reachwise.sources.tables import Tables
 
 
 class OnboardingInputs:
     """The cohort and its per-account features, each declared once."""
 
-    def __init__(self, t: Tables, preset: P.OnboardingPreset = P.ONBOARDING):
+    def __init__(self, t: Tables, preset: P.OnboardingPreset = P.ONBOARDING, shared: bool = False):
+        """``shared`` checkpoints the per-account transaction features once,
+        for jobs that use them in several branches (status and milestones),
+        so the transaction table is aggregated once rather than per branch."""
         self.t = t
         self.preset = preset
         self.cohort = ob.onboarding_cohort(t.card_accounts, preset)
-        self.txn = ob.txn_activity(t.card_txns, preset)
+        txn = ob.txn_activity(t.card_txns, preset)
+        self.txn = materialize(txn) if shared else txn
         self.wallet = ob.wallet_activity(t.wallet_enrolments, preset)
 
     def flags(self) -> DataFrame:
@@ -136,7 +141,7 @@ def onboarding_status_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def onboarding_milestones_rows(spark: SparkSession, root: str) -> DataFrame:
     """The milestone report as built from the status rows, not yet published."""
-    inp = OnboardingInputs(Tables(spark, root))
+    inp = OnboardingInputs(Tables(spark, root), shared=True)
     return build_milestones(build_status(inp), inp)
 
 
