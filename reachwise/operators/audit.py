@@ -99,3 +99,63 @@ def profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             _as_text(f"_lo{i}", types[c]).alias("min_value"),
             _as_text(f"_hi{i}", types[c]).alias("max_value")))
     return one.select(F.inline(F.array(*cells)))
+
+
+def audience_checks(audience: DataFrame, waterfall: DataFrame, seeds: DataFrame, *,
+                    keys: Sequence[str], stratum: str, fraction: str,
+                    required: Sequence[str], seed_groups: Sequence[str],
+                    expected_seeds: Sequence[tuple[int, str, int]],
+                    target: str | None = "target", step: int = 100, cap: int = 6000,
+                    control: str = "control_group", seed_prefix: str = "TEST_") -> DataFrame:
+    """The manual checks of a built audience, one row per check.
+
+    duplicate_keys: rows whose ``keys`` repeat; waterfall_sum: the waterfall's
+    accounts minus its total; unassigned: real rows with a NULL in any
+    ``required`` column; target_range: real targets that are not a multiple
+    of ``step`` or exceed ``cap``; control_share: strata whose control count
+    is not floor(fraction * n); seed_coverage: scenarios that produced no seed
+    although some group allowed one (``expected_seeds`` lists, per scenario,
+    whether it draws from treatment or any rows and how many a group needs).
+    ``detail`` counts offending rows (the difference for the waterfall);
+    ``passed`` is true when it is 0. Every check is one small aggregate.
+    """
+    from reachwise.functions.columns import exact_floor_share
+
+    is_seed = F.col(keys[0]).startswith(seed_prefix)
+    real = audience.where(~is_seed)
+    checks: list[tuple[str, DataFrame]] = []
+    checks.append(("duplicate_keys", audience.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+                   .where(F.col("n") > 1).agg(F.sum("n").alias("detail"))))
+    checks.append(("waterfall_sum", waterfall.agg((F.sum("accounts") - F.max("total")).alias("detail"))))
+    missing = F.lit(False)
+    for c in required:
+        missing = missing | F.col(c).isNull()
+    checks.append(("unassigned", real.agg(F.count_if(missing).alias("detail"))))
+    if target is not None:
+        bad = (F.col(target) % step != 0) | (F.col(target) > cap)
+        checks.append(("target_range", real.agg(F.count_if(bad).alias("detail"))))
+    share = (real.groupBy(stratum).agg(F.count(F.lit(1)).alias("n"),
+                                       F.count_if(F.col(control) == "Y").alias("y"))
+             .agg(F.count_if(F.col("y") != exact_floor_share(fraction, F.col("n"))).alias("detail")))
+    checks.append(("control_share", share))
+    groups = real.groupBy(*seed_groups).agg(F.count_if(F.col(control) == "N").alias("treatment"),
+                                            F.count(F.lit(1)).alias("any"))
+    marks = None
+    for scenario, kind, need in expected_seeds:
+        part = groups.select(F.lit(f"a{scenario}").alias("k"), (F.col(kind) >= need).alias("v"))
+        marks = part if marks is None else marks.unionByName(part)
+    produced = seeds.select(F.concat(F.lit("s"), F.col("scenario").cast("string")).alias("k"),
+                            F.lit(True).alias("v"))
+    marks = marks.unionByName(produced)
+    names = [f"{p}{s}" for s, _, _ in expected_seeds for p in ("a", "s")]
+    seen = marks.agg(*[F.coalesce(F.max(F.when(F.col("k") == k, F.col("v"))), F.lit(False)).alias(k)
+                       for k in names])
+    gaps = sum((F.when(F.col(f"a{s}") & ~F.col(f"s{s}"), 1).otherwise(0) for s, _, _ in expected_seeds),
+               F.lit(0))
+    checks.append(("seed_coverage", seen.select(gaps.alias("detail"))))
+    out = None
+    for name, df in checks:
+        row = df.select(F.lit(name).alias("check"),
+                        F.coalesce(F.col("detail"), F.lit(0)).cast("long").alias("detail"))
+        out = row if out is None else out.unionByName(row)
+    return out.select("check", (F.col("detail") == 0).alias("passed"), "detail")

@@ -92,18 +92,19 @@ def eligible_base(df: DataFrame, ordered_rules: Sequence[str]) -> DataFrame:
     return df.where(reason_column(ordered_rules) == PASSED)
 
 
-def waterfall_report(df: DataFrame, ordered_rules: Sequence[str]) -> DataFrame:
-    """Accounts removed per rule in order, running totals and the number passed.
+def waterfall_report(df: DataFrame, ordered_rules: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Accounts removed per rule in order, running totals and the number passed,
+    overall or per group of the ``by`` columns.
 
-    One global aggregate (partial per task, then a single tiny merge) counts
-    every step at once, and ``inline`` lays the counts out one row per step,
-    so steps with no accounts still appear and no window or join is needed.
+    One aggregate (partial per task, then a small merge) counts every step at
+    once, and ``inline`` lays the counts out one row per step, so steps with
+    no accounts still appear and no window or join is needed.
     """
     reasons = list(ordered_rules) + [PASSED]
     step = first_true([(F.col("reason") == r, i + 1) for i, r in enumerate(reasons)])
-    counted = df.select(step.alias("_step"))
+    counted = df.select(*by, step.alias("_step"))
     aggs = [F.count_if(F.col("_step") == i + 1).alias(f"n{i + 1}") for i in range(len(reasons))]
-    totals = counted.agg(*aggs, F.count(F.lit(1)).alias("total"))
+    totals = counted.groupBy(*by).agg(*aggs, F.count(F.lit(1)).alias("total"))
     rows = []
     for i, reason in enumerate(reasons):
         running = sum((F.col(f"n{j + 1}") for j in range(i + 1)), F.lit(0))
@@ -117,7 +118,7 @@ def waterfall_report(df: DataFrame, ordered_rules: Sequence[str]) -> DataFrame:
             (F.col("total") - excluded).cast("long").alias("remaining"),
             F.col("total").cast("long").alias("total"),
         ))
-    return totals.select(F.inline(F.array(*rows)))
+    return totals.select(*by, F.inline(F.array(*rows)))
 
 
 def transactor_flag(accounts: DataFrame, txns: DataFrame, window: tuple[dt.date, dt.date],

@@ -162,6 +162,12 @@ def seasonal_waterfall_report(spark: SparkSession, root: str) -> DataFrame:
                                  P.SEASONAL.rules)
 
 
+def audience_waterfall_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Seasonal waterfall counts per card product, as the chart shows them."""
+    pop = seasonal_population(Tables(spark, root), with_card=False)
+    return elig.waterfall_report(pop, P.SEASONAL.rules, by=["product"])
+
+
 def exclusion_flag_combinations(spark: SparkSession, root: str) -> DataFrame:
     """Accounts per combination of the six flags, seasonal population."""
     t = Tables(spark, root)

@@ -368,3 +368,23 @@ SELECT account_id AS customer_id, 'D' AS product, CAST(NULL AS VARCHAR) AS produ
        DATE '2024-02-26' AS campaign_start, DATE '2024-03-25' AS campaign_end, '' AS offer_activated
 FROM ({NESTED_SPLIT_SQL})
 """
+
+AUDIENCE_WATERFALL_BY_PRODUCT_SQL = f"""
+WITH pop AS (SELECT product, {_SEASONAL_REASON} AS reason
+             FROM (SELECT product, {_FLAGS} FROM account_profile WHERE product IN ('A','B','C'))),
+steps AS (SELECT * FROM (VALUES (1, 'inactive'), (2, 'not_marketable'), (3, 'missing_contact'),
+                                (4, 'consent_gap'), (5, 'low_headroom'), (6, 'passed')) v(step, reason)),
+grid AS (SELECT p.product, s.step, s.reason FROM (SELECT DISTINCT product FROM pop) p, steps s),
+counted AS (
+  SELECT g.product, g.step, g.reason, count(p.reason) AS accounts
+  FROM grid g LEFT JOIN pop p ON p.product = g.product AND p.reason = g.reason
+  GROUP BY g.product, g.step, g.reason
+)
+SELECT product, step, reason, CAST(accounts AS BIGINT) AS accounts,
+  CAST(sum(accounts) OVER (PARTITION BY product ORDER BY step) AS BIGINT) AS running_total,
+  CAST(sum(accounts) OVER (PARTITION BY product)
+       - coalesce(sum(CASE WHEN reason <> 'passed' THEN accounts END)
+                  OVER (PARTITION BY product ORDER BY step), 0) AS BIGINT) AS remaining,
+  CAST(sum(accounts) OVER (PARTITION BY product) AS BIGINT) AS total
+FROM counted
+"""

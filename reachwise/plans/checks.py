@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachwise import presets as P
-from reachwise.functions.columns import exact_floor_share
 from reachwise.operators import audit
 from reachwise.operators import eligibility as elig
 from reachwise.operators import offers
@@ -67,50 +66,48 @@ def rate_arm_balance(spark: SparkSession, root: str) -> DataFrame:
     return audit.fixed_crosstab(real, "arm", P.RATE.arms, "control_group", ("N", "Y"))
 
 
+SPEND_AND_GET_SEEDS = ((1, "any", 1), (2, "treatment", 2), (3, "treatment", 1), (4, "treatment", 1))
+RATE_SEEDS = ((1, "any", 1), (2, "any", 1))
+
+
 def audience_checks(spark: SparkSession, root: str) -> DataFrame:
-    """The manual audience checks as one row per check (all pass when correct).
-
-    duplicate_keys: rows whose (customer_id, business_unit) repeats;
-    waterfall_sum: waterfall accounts minus its total; unassigned: real rows
-    missing segment, tier, target or offer; target_range: targets not a
-    multiple of the step or above the cap; control_share: tiers whose control
-    count is not floor(fraction * n); seed_coverage: scenarios with no seed
-    although some group allowed one.
-    """
+    """The manual checks of the seasonal audience: duplicate (id, unit) keys,
+    waterfall sum, unassigned rows, target range, exact 10% control per tier
+    and seed coverage. All pass on a correctly built audience."""
     t = Tables(spark, root)
     audience = materialize(A.build_seasonal_audience(t))
     real = audience.where(~F.col("customer_id").startswith("TEST_"))
-    pre = P.SEASONAL
-
-    dup = (audience.groupBy("customer_id", "business_unit").agg(F.count(F.lit(1)).alias("n"))
-           .where(F.col("n") > 1).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("detail")))
-    wf = elig.waterfall_report(A.seasonal_population(t, with_card=False), pre.rules)
-    wsum = wf.agg((F.sum("accounts") - F.max("total")).alias("detail"))
-    unassigned = real.agg(F.count_if(F.col("segment").isNull() | F.col("tier").isNull()
-                                     | F.col("target").isNull() | F.col("offer").isNull()).alias("detail"))
-    trange = real.agg(F.count_if((F.col("target") % pre.step != 0)
-                                 | (F.col("target") > pre.cap)).alias("detail"))
-    share = (real.groupBy("tier").agg(F.count(F.lit(1)).alias("n"),
-                                      F.count_if(F.col("control_group") == "Y").alias("y"))
-             .agg(F.count_if(F.col("y") != exact_floor_share(pre.holdout_fraction, F.col("n")))
-                  .alias("detail")))
-    groups = real.groupBy(*pre.seed_groups).agg(
-        F.count_if(F.col("control_group") == "N").alias("t"))
-    scenarios = A.build_seasonal_seeds(real).select("scenario").distinct()
-    marks = (groups.select(F.lit("a1").alias("k"), (F.col("t") >= 1).alias("v"))
-             .unionByName(groups.select(F.lit("a2").alias("k"), (F.col("t") >= 2).alias("v")))
-             .unionByName(scenarios.select(F.concat(F.lit("s"), F.col("scenario").cast("string"))
-                                           .alias("k"), F.lit(True).alias("v"))))
-    seen = marks.agg(*[F.coalesce(F.max(F.when(F.col("k") == k, F.col("v"))), F.lit(False)).alias(k)
-                       for k in ("a1", "a2", "s1", "s2", "s3", "s4")])
-    missing = [(F.col("a1"), "s1"), (F.col("a2"), "s2"), (F.col("a1"), "s3"), (F.col("a1"), "s4")]
-    coverage = seen.select(sum((F.when(allowed & ~F.col(s), 1).otherwise(0) for allowed, s in missing),
-                               F.lit(0)).alias("detail"))
-    checks = [("duplicate_keys", dup), ("waterfall_sum", wsum), ("unassigned", unassigned),
-              ("target_range", trange), ("control_share", share), ("seed_coverage", coverage)]
-    out = None
-    for name, df in checks:
-        row = df.select(F.lit(name).alias("check"),
-                        F.coalesce(F.col("detail"), F.lit(0)).cast("long").alias("detail"))
-        out = row if out is None else out.unionByName(row)
-    return out.select("check", (F.col("detail") == 0).alias("passed"), "detail")
+    wf = elig.waterfall_report(A.seasonal_population(t, with_card=False), P.SEASONAL.rules)
+    return audit.audience_checks(
+        audience, wf, A.build_seasonal_seeds(real), keys=["customer_id", "business_unit"],
+        stratum="tier", fraction=P.SEASONAL.holdout_fraction,
+        required=["segment", "tier", "target", "offer"], seed_groups=P.SEASONAL.seed_groups,
+        expected_seeds=SPEND_AND_GET_SEEDS, step=P.SEASONAL.step, cap=P.SEASONAL.cap)
+
+
+def travel_audience_checks(spark: SparkSession, root: str) -> DataFrame:
+    """The same checks for the travel audience: one row per customer, exact
+    40% control per tier, seeds per tier in the four scenarios."""
+    t = Tables(spark, root)
+    audience = materialize(A.build_travel_audience(t))
+    real = audience.where(~F.col("customer_id").startswith("TEST_"))
+    wf = elig.waterfall_report(A.travel_population(t), P.TRAVEL.rules)
+    return audit.audience_checks(
+        audience, wf, A.build_travel_seeds(real), keys=["customer_id"], stratum="tier",
+        fraction=P.TRAVEL.holdout_fraction, required=["segment", "tier", "target", "offer"],
+        seed_groups=P.TRAVEL.seed_groups, expected_seeds=SPEND_AND_GET_SEEDS,
+        step=P.TRAVEL.step, cap=P.TRAVEL.cap)
+
+
+def rate_audience_checks(spark: SparkSession, root: str) -> DataFrame:
+    """The checks for the rate audience: one row per customer, arm and grade
+    assigned, exact 10% control per arm, both seed scenarios present; the
+    rate offer has no spend target, so there is no target-range check."""
+    t = Tables(spark, root)
+    audience = materialize(A.build_rate_audience(t))
+    real = audience.where(~F.col("customer_id").startswith("TEST_"))
+    wf = elig.waterfall_report(A.rate_population(t), P.RATE.rules)
+    return audit.audience_checks(
+        audience, wf, A.build_rate_seeds(real), keys=["customer_id"], stratum="arm",
+        fraction=P.RATE.holdout_fraction, required=["arm", "tier"], seed_groups=["arm"],
+        expected_seeds=RATE_SEEDS, target=None)

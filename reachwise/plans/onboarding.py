@@ -157,3 +157,29 @@ def funnel_stage_counts(spark: SparkSession, root: str) -> DataFrame:
     return funnel.groupBy("campaign_id", "stage").agg(
         F.count_distinct("customer_id").alias("customers"),
         F.min("first_date").alias("earliest"), F.max("first_date").alias("latest"))
+
+
+MILESTONE_WINDOWS = (7, 30, 60)
+
+
+def onboarding_milestone_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Share of cohort accounts reaching each milestone within 7, 30 and 60
+    days of opening, per journey group (treatment or control).
+
+    A milestone dated before opening counts as reached; one never reached
+    counts in the denominator only. The seven milestones become rows with one
+    ``inline`` and are counted in one aggregate.
+    """
+    ms = onboarding_milestones_rows(spark, root)
+    pairs = F.array(*[F.struct(F.lit(m).alias("milestone"), F.col(f"days_to_{m}").alias("_days"))
+                      for m in ob.MILESTONES])
+    long = ms.select("journey_group", F.inline(pairs))
+    aggs = [F.count(F.lit(1)).alias("accounts")]
+    for n in MILESTONE_WINDOWS:
+        aggs.append(F.count_if(F.col("_days") <= n).alias(f"within_{n}"))
+    counted = long.groupBy("journey_group", "milestone").agg(*aggs)
+    return counted.select(
+        "journey_group", "milestone", "accounts",
+        *[F.col(f"within_{n}") for n in MILESTONE_WINDOWS],
+        *[(F.col(f"within_{n}") / F.col("accounts")).cast("double").alias(f"share_{n}")
+          for n in MILESTONE_WINDOWS])

@@ -195,3 +195,18 @@ SELECT campaign_id, stage, count(DISTINCT customer_id) AS customers, min(first_d
        max(first_date) AS latest
 FROM funnel GROUP BY ALL
 """
+
+_MILESTONE_NAMES = ("wallet", "app_link", "activation", "sch", "rf", "repay", "stmt_pref")
+
+ONBOARDING_MILESTONE_RATES_SQL = f"""
+WITH m AS ({ONBOARDING_MILESTONES_SQL}),
+long AS ({' UNION ALL '.join(f"SELECT journey_group, '{n}' AS milestone, days_to_{n} AS d FROM m"
+                              for n in _MILESTONE_NAMES)})
+SELECT journey_group, milestone, count(*) AS accounts,
+  count(CASE WHEN d <= 7 THEN 1 END) AS within_7, count(CASE WHEN d <= 30 THEN 1 END) AS within_30,
+  count(CASE WHEN d <= 60 THEN 1 END) AS within_60,
+  (count(CASE WHEN d <= 7 THEN 1 END) / count(*))::DOUBLE AS share_7,
+  (count(CASE WHEN d <= 30 THEN 1 END) / count(*))::DOUBLE AS share_30,
+  (count(CASE WHEN d <= 60 THEN 1 END) / count(*))::DOUBLE AS share_60
+FROM long GROUP BY journey_group, milestone
+"""

@@ -44,6 +44,8 @@ CASES = {
     "travel_tier": (audiences.travel_tier, audiences_sql.TRAVEL_TIER_SQL),
     "nested_split": (audiences.nested_split, audiences_sql.NESTED_SPLIT_SQL),
     "stamp_campaign": (audiences.stamp_campaign, audiences_sql.STAMP_CAMPAIGN_SQL),
+    "audience_waterfall_by_product": (audiences.audience_waterfall_by_product,
+                                      audiences_sql.AUDIENCE_WATERFALL_BY_PRODUCT_SQL),
 }
 
 
@@ -70,6 +72,8 @@ ONBOARDING_CASES = {
                               onboarding_sql.ONBOARDING_MILESTONES_SQL),
     "onboarding_funnel": (onboarding.onboarding_funnel_rows, onboarding_sql.ONBOARDING_FUNNEL_SQL),
     "funnel_stage_counts": (onboarding.funnel_stage_counts, onboarding_sql.FUNNEL_STAGE_COUNTS_SQL),
+    "onboarding_milestone_rates": (onboarding.onboarding_milestone_rates,
+                                   onboarding_sql.ONBOARDING_MILESTONE_RATES_SQL),
 }
 
 
