@@ -66,15 +66,20 @@ EXCLUSION_FLAGS = ("inactive", "not_marketable", "missing_contact", "consent_gap
                    "low_headroom", "double_optin")
 
 
-def exclusion_flags(df: DataFrame, extra: Mapping[str, Column] | None = None) -> DataFrame:
-    """Add one 0/1 column per exclusion rule (unknown counts as 0).
+def exclusion_flags(df: DataFrame, extra: Mapping[str, Column] | None = None,
+                    null_excludes: Sequence[str] = ()) -> DataFrame:
+    """Add one 0/1 column per exclusion rule.
 
+    An unknown condition (NULL) counts as 0, so unknown marketability passes,
+    except for the rules named in ``null_excludes``, where unknown excludes.
     ``extra`` adds further rules, e.g. ``non_transactor`` computed elsewhere.
     """
     conds = exclusion_conditions()
     if extra:
         conds.update(extra)
-    return df.withColumns({name: flag(cond) for name, cond in conds.items()})
+    return df.withColumns({
+        name: flag(F.coalesce(cond, F.lit(True)) if name in null_excludes else cond)
+        for name, cond in conds.items()})
 
 
 def reason_column(ordered_rules: Sequence[str]) -> Column:
@@ -122,25 +127,32 @@ def waterfall_report(df: DataFrame, ordered_rules: Sequence[str], by: Sequence[s
 
 
 def transactor_flag(accounts: DataFrame, txns: DataFrame, window: tuple[dt.date, dt.date],
-                    types: Sequence[str], units: Sequence[int]) -> DataFrame:
+                    types: Sequence[str], units: Sequence[int],
+                    exclude_types: Sequence[str] = ()) -> DataFrame:
     """Add ``non_transactor``: 1 when the account has no qualifying purchase.
 
     A qualifying purchase is any row of the listed types and business units
-    dated in the window, of any amount. The purchases are reduced to distinct
-    account ids first (a partial aggregate, so a hot account costs one row per
-    task) and then left-joined, so the account side is never fanned out.
+    dated in the window, of any amount. With ``exclude_types`` (such as
+    interest), an account with any row of those types in the window is a
+    non-transactor too. The rows are reduced to one per account first (a
+    partial aggregate, so a hot account costs one row per task) and then
+    left-joined, so the account side is never fanned out.
     """
     start, end = window
-    buyers = (
-        txns.where(F.col("txn_type").isin(list(types))
-                   & F.col("business_unit").isin(list(units))
-                   & F.col("txn_date").between(F.lit(start), F.lit(end)))
-        .select("account_id").distinct()
-        .withColumn("_bought", F.lit(True))
+    in_window = (F.col("business_unit").isin(list(units))
+                 & F.col("txn_date").between(F.lit(start), F.lit(end)))
+    kinds = list(types) + list(exclude_types)
+    per_account = (
+        txns.where(in_window & F.col("txn_type").isin(kinds))
+        .groupBy("account_id")
+        .agg(F.max(F.col("txn_type").isin(list(types))).alias("_bought"),
+             F.max(F.col("txn_type").isin(list(exclude_types)) if exclude_types else F.lit(False))
+             .alias("_excluded"))
     )
-    return (accounts.join(buyers, "account_id", "left")
-            .withColumn("non_transactor", flag(F.col("_bought").isNull()))
-            .drop("_bought"))
+    non = F.col("_bought").isNull() | ~F.col("_bought") | F.coalesce(F.col("_excluded"), F.lit(False))
+    return (accounts.join(per_account, "account_id", "left")
+            .withColumn("non_transactor", flag(non))
+            .drop("_bought", "_excluded"))
 
 
 def suppress(df: DataFrame, column: str, values: Sequence[str], keep_null: bool = False) -> DataFrame:

@@ -56,7 +56,7 @@ def normalize_merchant(cohort: DataFrame, preset: OnboardingPreset) -> DataFrame
     })
 
 
-def txn_activity(txns: DataFrame, preset: OnboardingPreset) -> DataFrame:
+def txn_activity(txns: DataFrame, preset: OnboardingPreset, positive_only: bool = False) -> DataFrame:
     """Per account: use flags, first dates and totals of transactions.
 
     Redelivered copies are removed by a shuffle on the uniform txn_id, then
@@ -64,11 +64,13 @@ def txn_activity(txns: DataFrame, preset: OnboardingPreset) -> DataFrame:
     an account holding a large share of rows never gathers in one task. The
     cohort is applied afterwards by a left join of one row per account; a
     join of raw transactions to the cohort would shuffle them by account and
-    put a hot account's rows in a single task.
+    put a hot account's rows in a single task. Counts include refunds and
+    reversals unless ``positive_only``.
     """
     rows = distinct_transactions(txns)
     t = F.col("txn_type")
     sch, rf = t == "SCH", t == "RF"
+    counted = F.col("amount") > 0 if positive_only else F.lit(True)
     return rows.groupBy("account_id").agg(
         F.max(t.isin(list(preset.card_use_types))).alias("_card_used"),
         F.max(sch).alias("_sch"),
@@ -77,22 +79,25 @@ def txn_activity(txns: DataFrame, preset: OnboardingPreset) -> DataFrame:
         F.min(F.when(rf, F.col("txn_date"))).alias("rf_date"),
         F.min(F.when(t == "PAYMENT", F.col("txn_date"))).alias("repay_date"),
         F.sum(F.when(sch, F.col("amount"))).cast(MONEY).alias("sch_amount"),
-        F.count_if(sch).alias("_sch_n"),
+        F.count_if(sch & counted).alias("_sch_n"),
         F.sum(F.when(rf, F.col("amount"))).cast(MONEY).alias("rf_amount"),
-        F.count_if(rf).alias("_rf_n"),
+        F.count_if(rf & counted).alias("_rf_n"),
     ).withColumns({
         "sch_count": F.when(F.col("_sch_n") > 0, F.col("_sch_n")).cast("long"),
         "rf_count": F.when(F.col("_rf_n") > 0, F.col("_rf_n")).cast("long"),
     })
 
 
-def wallet_activity(wallets: DataFrame, preset: OnboardingPreset) -> DataFrame:
+def wallet_activity(wallets: DataFrame, preset: OnboardingPreset, merge_feeds: bool = True) -> DataFrame:
     """Per account: any active listed wallet, and the earliest active one.
 
-    Feeds are merged, so an account enrolled in both feeds has one row.
+    Feeds are merged, so an account enrolled in both feeds has one row; with
+    ``merge_feeds=False`` there is one row per account and feed, and joins
+    fan out for accounts in both feeds.
     """
     active = wallets.where(F.col("active") == "Y")
-    return active.groupBy("account_id").agg(
+    keys = ["account_id"] if merge_feeds else ["account_id", "feed"]
+    return active.groupBy(*keys).agg(
         F.max(isin_or_false("wallet_type", preset.wallet_types)).alias("_wallet"),
         F.to_date(F.min("enrolled_at")).alias("wallet_date"),
     )
@@ -127,12 +132,16 @@ def first_link(links: DataFrame) -> DataFrame:
     return rows.groupBy("account_id").agg(F.to_date(F.min("event_at")).alias("app_link_date"))
 
 
-def first_statement_pref(cases: DataFrame, code: str = "SCPR") -> DataFrame:
+def first_statement_pref(cases: DataFrame, code: str = "SCPR", merge_feeds: bool = True) -> DataFrame:
     """Earliest case of the code per account, matched on the last 16
-    characters of the case's account reference, feeds merged."""
+    characters of the case's account reference; feeds merged unless
+    ``merge_feeds=False`` (one row per account and feed)."""
     rows = (cases.where(F.col("action_code") == code)
-            .select(F.right(F.col("account_ref"), F.lit(16)).alias("account_id"), "created_at"))
-    return rows.groupBy("account_id").agg(F.to_date(F.min("created_at")).alias("stmt_pref_date"))
+            .select(F.right(F.col("account_ref"), F.lit(16)).alias("account_id"), "feed",
+                    "created_at"))
+    keys = ["account_id"] if merge_feeds else ["account_id", "feed"]
+    return (rows.groupBy(*keys).agg(F.to_date(F.min("created_at")).alias("stmt_pref_date"))
+            .drop("feed"))
 
 
 MILESTONES = ("wallet", "app_link", "activation", "sch", "rf", "repay", "stmt_pref")

@@ -41,3 +41,22 @@ class Tables:
         if name.startswith("_") or name not in TABLES:
             raise AttributeError(name)
         return read_table(self.spark, self.root, name)
+
+
+def read_jdbc_query(spark: SparkSession, url: str, query: str, properties: dict | None = None,
+                    partition_column: str | None = None, lower_bound: int | None = None,
+                    upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
+    """Read the result of a query on a remote database as a DataFrame.
+
+    For large results pass a numeric ``partition_column`` with its bounds and
+    ``num_partitions``: Spark then issues one range query per partition from
+    the executors instead of reading the whole result through one connection.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", f"({query}) q")
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", lower_bound).option("upperBound", upper_bound)
+                  .option("numPartitions", num_partitions))
+    return reader.load()

@@ -259,3 +259,28 @@ def test_duplicates_and_dense_crosstab(spark):
                                "product string, marketable string")
     got = sorted(tuple(r) for r in audit.crosstab(ct, "product", "marketable").collect())
     assert got == [("A", "Y", 1), ("A", "y", 1), ("B", "Y", 1), ("B", "y", 0)]
+
+
+def test_options_null_excludes_and_excluded_types(spark):
+    rows = [profile_row(1, marketable=None), profile_row(2)]
+    strict = elig.exclusion_flags(make(spark, "account_profile", rows), null_excludes=("not_marketable",))
+    assert {r.account_id[-1]: r.not_marketable for r in strict.collect()} == {"1": 1, "2": 0}
+    accounts = spark.createDataFrame([(f"{i:016d}",) for i in (1, 2)], "account_id string")
+    txns = make(spark, "card_txns", [txn(1, 1, "2023-05-01"), txn(2, 1, "2023-06-01", typ="INTEREST"),
+                                     txn(3, 2, "2023-05-01")])
+    got = {r.account_id[-1]: r.non_transactor for r in elig.transactor_flag(
+        accounts, txns, P.RATE.transactor_window, ("SCH",), (330,), exclude_types=("INTEREST",)).collect()}
+    assert got == {"1": 1, "2": 0}
+
+
+def test_options_positive_only_and_separate_feeds(spark):
+    txns = make(spark, "card_txns", [txn(1, 1, "2023-09-01", amount="10.00"),
+                                     txn(2, 1, "2023-09-02", amount="-4.00")])
+    act = ob.txn_activity(txns, P.ONBOARDING, positive_only=True).first()
+    assert (act.sch_amount, act.sch_count) == (D("6.00"), 1)
+    ts = dt.datetime(2023, 9, 1, 8, 0)
+    wallets = make(spark, "wallet_enrolments", [
+        dict(account_id="0000000000000001", feed="A", wallet_type="TapPhone", active="Y", enrolled_at=ts),
+        dict(account_id="0000000000000001", feed="B", wallet_type="KioskPay", active="Y", enrolled_at=ts)])
+    assert ob.wallet_activity(wallets, P.ONBOARDING).count() == 1
+    assert ob.wallet_activity(wallets, P.ONBOARDING, merge_feeds=False).count() == 2
