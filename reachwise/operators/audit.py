@@ -64,10 +64,15 @@ def fixed_crosstab(df: DataFrame, row: str, row_levels: Sequence[str], column: s
 
 
 def duplicate_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every row whose key occurs more than once, with ``dupe_count``."""
-    w = Window.partitionBy(*keys)
-    return (df.withColumn("dupe_count", F.count(F.lit(1)).over(w))
-            .where(F.col("dupe_count") > 1))
+    """Every row whose key occurs more than once, with ``dupe_count``.
+
+    Counts per key come from a partial aggregate, and only repeated keys are
+    joined back to the rows; a window per key would gather a heavily repeated
+    key in one task, while adaptive execution can split a skewed join.
+    """
+    counts = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("dupe_count"))
+              .where(F.col("dupe_count") > 1))
+    return df.join(counts, list(keys)).select(*df.columns, "dupe_count")
 
 
 def _as_text(c: str, dtype: T.DataType):

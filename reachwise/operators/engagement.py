@@ -179,26 +179,39 @@ def attribute_engagement(attributes: DataFrame, events: DataFrame, campaign_ids:
                          pattern: str = "TEST%") -> DataFrame:
     """Audience rows with their in-window events, plus silent control rows.
 
-    Left join on the customer, then keep an event inside the row's own window,
-    or a control row with no event at all. Treatment rows without an in-window
-    event vanish, and so do control rows whose events all fall outside the
-    window, so the result is not an intent-to-treat population. Seeds and
-    NULL ids are removed on both sides before the join.
+    An audience row keeps each event that falls inside its own campaign
+    window; a control row with no event at all is kept once with empty event
+    columns. Treatment rows without an in-window event vanish, and so do
+    control rows whose events all fall outside the window, so the result is
+    not an intent-to-treat population. Seeds and NULL ids are removed on both
+    sides first.
+
+    Written as an inner join with events on the streamed side (so adaptive
+    execution can split a customer with very many events across tasks) plus
+    an anti join against the distinct customers with events (a partial
+    aggregate, never a gathered group) for the silent controls; together
+    they equal a left join filtered to in-window events or silent controls.
     """
     attrs = drop_test_rows(attributes.where(F.col("campaign_id").isin(list(campaign_ids))),
-                           pattern=pattern)
+                           pattern=pattern).drop("campaign_id")
     ev = drop_test_rows(events, pattern=pattern).select(
-        "customer_id", F.col("campaign_id").alias("event_campaign_id"), "campaign_name",
-        "campaign_type", "campaign_group", "stage", "event_date",
-        F.lit(True).alias("_has_event"))
-    joined = attrs.drop("campaign_id").join(ev, "customer_id", "left")
+        "customer_id", "campaign_id", "campaign_name", "campaign_type", "campaign_group", "stage",
+        "event_date")
     in_window = F.col("event_date").between(F.col("campaign_start"), F.col("campaign_end"))
-    silent_control = F.col("_has_event").isNull() & (F.col("control_group") == "Y")
-    kept = joined.where(in_window | silent_control)
-    return kept.withColumns({
-        "campaign_id": F.col("event_campaign_id"),
-        "days_to_action": F.datediff(F.col("event_date"), F.col("campaign_start")),
-    }).drop("event_campaign_id", "_has_event")
+    matched = ev.join(attrs, "customer_id").where(in_window)
+    with_events = ev.select("customer_id").distinct()
+    silent = (attrs.where(F.col("control_group") == "Y")
+              .join(with_events, "customer_id", "left_anti")
+              .withColumns({
+                  "campaign_id": F.lit(None).cast("long"),
+                  "campaign_name": F.lit(None).cast("string"),
+                  "campaign_type": F.lit(None).cast("string"),
+                  "campaign_group": F.lit(None).cast("string"),
+                  "stage": F.lit(None).cast("string"),
+                  "event_date": F.lit(None).cast("date"),
+              }))
+    both = matched.unionByName(silent)
+    return both.withColumn("days_to_action", F.datediff(F.col("event_date"), F.col("campaign_start")))
 
 
 def campaign_report(attributes: DataFrame, contacts: DataFrame, preset: ReportPreset,
