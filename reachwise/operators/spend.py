@@ -161,3 +161,15 @@ def combine_scores(scores: DataFrame, month: str, products: Sequence[str]) -> Da
     return (scores.where((F.col("score_month") == month) & F.col("product").isin(list(products)))
             .select("account_id", "product", "score_month", *SCORE_COLUMNS)
             .distinct())
+
+
+def combine_scores_sql(scores: DataFrame, month: str, products: Sequence[str]) -> DataFrame:
+    """The same selection written in Spark SQL over a DataFrame argument, with
+    the month and product list bound as named parameters (never spliced into
+    the text), for teams that keep campaign rules as SQL."""
+    return scores.sparkSession.sql(
+        """SELECT DISTINCT account_id, product, score_month, p_over, p_under, p_less, p_inactive
+           FROM {scores}
+           WHERE score_month = :month AND array_contains(:products, product)""",
+        args={"month": month, "products": F.array(*[F.lit(p) for p in products])},
+        scores=scores)

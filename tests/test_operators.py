@@ -17,6 +17,7 @@ from reachwise.operators import audit, eligibility as elig, engagement as eng
 from reachwise.operators import experiments as exp, offers, onboarding as ob, spend
 from reachwise.plans import audiences, onboarding as onboarding_plan
 from reachwise.sources.schemas import TABLES
+from tests.conftest import data_dir
 
 D = Decimal
 
@@ -284,3 +285,10 @@ def test_options_positive_only_and_separate_feeds(spark):
         dict(account_id="0000000000000001", feed="B", wallet_type="KioskPay", active="Y", enrolled_at=ts)])
     assert ob.wallet_activity(wallets, P.ONBOARDING).count() == 1
     assert ob.wallet_activity(wallets, P.ONBOARDING, merge_feeds=False).count() == 2
+
+
+def test_sql_form_of_score_selection_matches(spark):
+    scores = spark.read.parquet(os.path.join(data_dir(), "odd", "model_scores.parquet"))
+    a = spend.combine_scores(scores, "2022Nov", ("A", "B", "C"))
+    b = spend.combine_scores_sql(scores, "2022Nov", ("A", "B", "C"))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
