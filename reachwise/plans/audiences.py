@@ -225,6 +225,18 @@ def cap_target(spark: SparkSession, root: str) -> DataFrame:
                          "cap_flag", "capped_target")
 
 
+def seasonal_target_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per seasonal tier: rows, and the null count, minimum and maximum of the
+    raw and the capped target, the range checks run before the offer is sent."""
+    capped = build_seasonal_capped(build_seasonal_tier(Tables(spark, root)))
+    return capped.groupBy("tier").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("raw_target").isNull()).alias("raw_nulls"),
+        F.min("raw_target").alias("raw_min"), F.max("raw_target").alias("raw_max"),
+        F.count_if(F.col("capped_target").isNull()).alias("capped_nulls"),
+        F.min("capped_target").alias("capped_min"), F.max("capped_target").alias("capped_max"))
+
+
 def target_band(spark: SparkSession, root: str) -> DataFrame:
     """Reporting band of each capped seasonal target."""
     capped = build_seasonal_capped(build_seasonal_tier(Tables(spark, root)))

@@ -388,3 +388,10 @@ SELECT product, step, reason, CAST(accounts AS BIGINT) AS accounts,
   CAST(sum(accounts) OVER (PARTITION BY product) AS BIGINT) AS total
 FROM counted
 """
+
+SEASONAL_TARGET_PROFILE_SQL = f"""{_SEASONAL_TIERED}
+SELECT tier, count(*) AS rows, count(*) - count(raw_target) AS raw_nulls, min(raw_target) AS raw_min,
+       max(raw_target) AS raw_max, count(*) - count(capped_target) AS capped_nulls,
+       min(capped_target) AS capped_min, max(capped_target) AS capped_max
+FROM flagged GROUP BY tier
+"""

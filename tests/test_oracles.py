@@ -46,6 +46,8 @@ CASES = {
     "stamp_campaign": (audiences.stamp_campaign, audiences_sql.STAMP_CAMPAIGN_SQL),
     "audience_waterfall_by_product": (audiences.audience_waterfall_by_product,
                                       audiences_sql.AUDIENCE_WATERFALL_BY_PRODUCT_SQL),
+    "seasonal_target_profile": (audiences.seasonal_target_profile,
+                                audiences_sql.SEASONAL_TARGET_PROFILE_SQL),
 }
 
 
