@@ -70,12 +70,8 @@ SPEND_AND_GET_SEEDS = ((1, "any", 1), (2, "treatment", 2), (3, "treatment", 1),
 RATE_SEEDS = ((1, "any", 1), (2, "any", 1))
 
 
-def audience_checks(spark: SparkSession, root: str) -> DataFrame:
-    """The manual checks of the seasonal audience: duplicate (id, unit) keys,
-    waterfall sum, unassigned rows, target range, exact 10% control per tier
-    and seed coverage. All pass on a correctly built audience."""
-    t = Tables(spark, root)
-    audience = materialize(A.build_seasonal_audience(t))
+def seasonal_checks_of(t: Tables, audience: DataFrame) -> DataFrame:
+    """Checks of a built (or stored) seasonal audience."""
     real = audience.where(~F.col("customer_id").startswith("TEST_"))
     wf = elig.waterfall_report(A.seasonal_population(t, with_card=False), P.SEASONAL.rules)
     return audit.audience_checks(
@@ -85,11 +81,8 @@ def audience_checks(spark: SparkSession, root: str) -> DataFrame:
         expected_seeds=SPEND_AND_GET_SEEDS, step=P.SEASONAL.step, cap=P.SEASONAL.cap)
 
 
-def travel_audience_checks(spark: SparkSession, root: str) -> DataFrame:
-    """The same checks for the travel audience: one row per customer, exact
-    40% control per tier, seeds per tier in the four scenarios."""
-    t = Tables(spark, root)
-    audience = materialize(A.build_travel_audience(t))
+def travel_checks_of(t: Tables, audience: DataFrame) -> DataFrame:
+    """Checks of a built (or stored) travel audience."""
     real = audience.where(~F.col("customer_id").startswith("TEST_"))
     wf = elig.waterfall_report(A.travel_population(t), P.TRAVEL.rules)
     return audit.audience_checks(
@@ -99,15 +92,34 @@ def travel_audience_checks(spark: SparkSession, root: str) -> DataFrame:
         step=P.TRAVEL.step, cap=P.TRAVEL.cap)
 
 
-def rate_audience_checks(spark: SparkSession, root: str) -> DataFrame:
-    """The checks for the rate audience: one row per customer, arm and grade
-    assigned, exact 10% control per arm, both seed scenarios present; the
-    rate offer has no spend target, so there is no target-range check."""
-    t = Tables(spark, root)
-    audience = materialize(A.build_rate_audience(t))
+def rate_checks_of(t: Tables, audience: DataFrame) -> DataFrame:
+    """Checks of a built (or stored) rate audience; the rate offer has no
+    spend target, so there is no target-range check."""
     real = audience.where(~F.col("customer_id").startswith("TEST_"))
     wf = elig.waterfall_report(A.rate_population(t), P.RATE.rules)
     return audit.audience_checks(
         audience, wf, A.build_rate_seeds(real), keys=["customer_id"], stratum="arm",
         fraction=P.RATE.holdout_fraction, required=["arm", "tier"], seed_groups=["arm"],
         expected_seeds=RATE_SEEDS, target=None)
+
+
+def audience_checks(spark: SparkSession, root: str) -> DataFrame:
+    """The manual checks of the seasonal audience: duplicate (id, unit) keys,
+    waterfall sum, unassigned rows, target range, exact 10% control per tier
+    and seed coverage. All pass on a correctly built audience."""
+    t = Tables(spark, root)
+    return seasonal_checks_of(t, materialize(A.build_seasonal_audience(t)))
+
+
+def travel_audience_checks(spark: SparkSession, root: str) -> DataFrame:
+    """The same checks for the travel audience: one row per customer, exact
+    40% control per tier, seeds per tier in the four scenarios."""
+    t = Tables(spark, root)
+    return travel_checks_of(t, materialize(A.build_travel_audience(t)))
+
+
+def rate_audience_checks(spark: SparkSession, root: str) -> DataFrame:
+    """The checks for the rate audience: one row per customer, arm and grade
+    assigned, exact 10% control per arm, both seed scenarios present."""
+    t = Tables(spark, root)
+    return rate_checks_of(t, materialize(A.build_rate_audience(t)))

@@ -12,26 +12,54 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reachwise.plans import audiences, onboarding, reports
+from reachwise import presets as P
+from reachwise.operators import eligibility as elig
+from reachwise.plans import audiences, checks, onboarding, reports
 from reachwise.sources import loaders, sinks
 from reachwise.sources.tables import Tables, table_path
 
 EXPORT_DATE = dt.date(2024, 2, 1)
 
 
+def _campaign_run(spark: SparkSession, audience: DataFrame, waterfall: DataFrame, checks_of,
+                  t: Tables, name: str) -> DataFrame:
+    """Replace the audience table, then its waterfall and check tables.
+
+    The waterfall and checks are written beside the audience (``<name>_waterfall``,
+    ``<name>_checks``) so each run leaves the counts a reviewer signs off;
+    the checks read the stored audience, not a recomputation.
+    """
+    stored = sinks.publish(audience, name)
+    sinks.publish(waterfall, f"{name}_waterfall")
+    sinks.publish(checks_of(t, stored), f"{name}_checks")
+    return stored
+
+
 def seasonal_audience(spark: SparkSession, root: str) -> DataFrame:
-    """Build the seasonal audience (real rows and seeds) and replace its table."""
-    return sinks.publish(audiences.seasonal_audience_rows(spark, root), "seasonal_audience")
+    """Build the seasonal audience (real rows and seeds), replace its table and
+    store its waterfall counts and checks; returns the stored audience."""
+    t = Tables(spark, root)
+    wf = elig.waterfall_report(audiences.seasonal_population(t, with_card=False),
+                               P.SEASONAL.rules)
+    return _campaign_run(spark, audiences.build_seasonal_audience(t), wf, checks.seasonal_checks_of,
+                         t, "seasonal_audience")
 
 
 def travel_audience(spark: SparkSession, root: str) -> DataFrame:
-    """Build the travel audience and replace its table."""
-    return sinks.publish(audiences.travel_audience_rows(spark, root), "travel_audience")
+    """Build the travel audience, replace its table and store waterfall and checks."""
+    t = Tables(spark, root)
+    wf = elig.waterfall_report(audiences.travel_population(t), P.TRAVEL.rules)
+    return _campaign_run(spark, audiences.build_travel_audience(t), wf, checks.travel_checks_of,
+                         t, "travel_audience")
 
 
 def rate_audience(spark: SparkSession, root: str) -> DataFrame:
-    """Build the rate-experiment audience and replace its table."""
-    return sinks.publish(audiences.rate_audience_rows(spark, root), "rate_audience")
+    """Build the rate-experiment audience, replace its table and store
+    waterfall and checks."""
+    t = Tables(spark, root)
+    wf = elig.waterfall_report(audiences.rate_population(t), P.RATE.rules)
+    return _campaign_run(spark, audiences.build_rate_audience(t), wf, checks.rate_checks_of,
+                         t, "rate_audience")
 
 
 def publish_audience(spark: SparkSession, root: str) -> DataFrame:
@@ -70,8 +98,13 @@ def rate_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_dated_csv(spark: SparkSession, root: str, out_root: str | None = None,
-                     run_date: dt.date = EXPORT_DATE) -> DataFrame:
-    """Export the onboarding status and milestone tables as dated CSV folders."""
+                     run_date: dt.date = EXPORT_DATE,
+                     only: tuple[str, ...] | None = None) -> DataFrame:
+    """Export the onboarding status and milestone tables as dated CSV folders.
+
+    ``only`` re-sends a subset of the tables (for example one table for a past
+    date) without touching the other tables' folders.
+    """
     out_root = out_root or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "exports")
     inp = onboarding.OnboardingInputs(Tables(spark, root), shared=True)
     status = onboarding.build_status(inp)
@@ -79,6 +112,8 @@ def export_dated_csv(spark: SparkSession, root: str, out_root: str | None = None
         "onboarding_status": status.drop("in_programme"),
         "onboarding_milestones": onboarding.build_milestones(status, inp),
     }
+    if only is not None:
+        tables = {k: v for k, v in tables.items() if k in only}
     return sinks.export_dated_csv(spark, tables, out_root, run_date)
 
 

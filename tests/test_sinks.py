@@ -48,3 +48,15 @@ def test_landing_is_idempotent_and_quarantines(spark, tmp_path):
     stored = T.StructType([*CARD_TXNS.fields, T.StructField("load_batch", T.StringType())])
     bad = spark.read.schema(stored).parquet(quarantine).drop("load_batch")
     assert n1 + bad.distinct().count() == raw.distinct().count()
+
+
+def test_resend_one_table_for_a_past_date(spark, tmp_path):
+    from reachwise.plans import delivery
+
+    root = os.path.join(data_dir(), "sf0.001")
+    out = str(tmp_path / "exports")
+    first = {r.table_name: r.rows for r in delivery.export_dated_csv(spark, root, out).collect()}
+    again = delivery.export_dated_csv(spark, root, out, dt.date(2024, 2, 1), only=("onboarding_status",))
+    assert [r.table_name for r in again.collect()] == ["onboarding_status"]
+    assert again.first().rows == first["onboarding_status"]
+    assert os.path.isdir(os.path.join(out, "onboarding_milestones_20240201"))
