@@ -47,7 +47,7 @@ def enrich_transactions(txns: DataFrame, window: tuple[dt.date, dt.date],
                         quarters: Sequence[tuple[str, str, str]]) -> DataFrame:
     """Distinct transactions in the window with month, age, defaults and flags.
 
-    The flags reproduce the travel notebook: the online flag passes other entry
+    The flags keep the travel campaign's rules: the online flag passes other entry
     modes through, and the combined international flags are 'Unknown' whenever
     either input is missing.
     """

@@ -26,7 +26,7 @@ def _campaign_run(spark: SparkSession, audience: DataFrame, waterfall: DataFrame
     """Replace the audience table, then its waterfall and check tables.
 
     The waterfall and checks are written beside the audience (``<name>_waterfall``,
-    ``<name>_checks``) so each run leaves the counts a reviewer signs off;
+    ``<name>_checks``) so each run leaves the counts that are signed off before sending;
     the checks read the stored audience, not a recomputation.
     """
     stored = sinks.publish(audience, name)
