@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -61,10 +62,52 @@ def latest(changes: DataFrame, keys) -> DataFrame:
             .select(*keys, "_v.*"))
 
 
+def _snapshot(spark: SparkSession, snapshots: str | None) -> tuple[DataFrame | None, int]:
+    """The newest snapshot (as change rows at its batch id) and that batch id."""
+    if not snapshots:
+        return None, -1
+    try:
+        found = spark.read.parquet(snapshots)
+    except AnalysisException:
+        return None, -1
+    upto = found.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None, -1
+    snap = found.where(F.col("upto") == upto).withColumnRenamed("upto", "batch_id")
+    return snap, int(upto)
+
+
+def current(spark: SparkSession, changes: str, keys, snapshots: str | None = None) -> DataFrame:
+    """The maintained table: the newest snapshot merged with later changes.
+
+    Only change batches after the snapshot are read (``batch_id`` is the
+    partition column, so older batches are pruned from the scan).
+    """
+    snap, upto = _snapshot(spark, snapshots)
+    log = spark.read.parquet(changes)
+    tail = log.where(F.col("batch_id") > upto) if snap is not None else log
+    rows = tail if snap is None else snap.unionByName(tail.select(*snap.columns))
+    return latest(rows, keys)
+
+
+def compact(spark: SparkSession, changes: str, keys, snapshots: str) -> str:
+    """Write the current table as a new snapshot ``<snapshots>/upto=<batch>``.
+
+    Readers then merge the snapshot with later batches only, so reading the
+    maintained table costs the table size plus the recent changes, not the
+    whole history of changes. Earlier snapshots and batches are left in place.
+    """
+    upto = spark.read.parquet(changes).agg(F.max("batch_id")).first()[0]
+    rows = current(spark, changes, keys, snapshots)
+    path = os.path.join(snapshots, f"upto={int(upto)}")
+    rows.write.mode("errorifexists").parquet(path)
+    return path
+
+
 def first_touch_funnel_table(spark: SparkSession, changes: str, launches: DataFrame,
-                             preset: FunnelPreset) -> DataFrame:
+                             preset: FunnelPreset, snapshots: str | None = None) -> DataFrame:
     """The maintained funnel: latest first dates, the date cut, campaign names."""
-    firsts = latest(spark.read.parquet(changes), KEY_FUNNEL)
+    firsts = current(spark, changes, KEY_FUNNEL, snapshots)
     kept = firsts.where(F.col("first_date") >= F.lit(preset.since))
     campaigns = eng.funnel_campaigns(launches, preset)
     return kept.join(campaigns, "campaign_id").select(
@@ -92,8 +135,8 @@ def start_monthly_spend(txns: DataFrame, changes: str, checkpoint: str,
     return _start(monthly, changes, checkpoint, "monthly_spend", available_now)
 
 
-def monthly_spend_table(spark: SparkSession, changes: str) -> DataFrame:
+def monthly_spend_table(spark: SparkSession, changes: str, snapshots: str | None = None) -> DataFrame:
     """The maintained monthly totals: the latest change per account and month."""
-    rows = latest(spark.read.parquet(changes), KEY_MONTHLY)
+    rows = current(spark, changes, KEY_MONTHLY, snapshots)
     return rows.select("account_id", "month_key", F.col("sch_amount").cast(MONEY).alias("sch_amount"),
                        F.col("sch_count").cast("long").alias("sch_count"))
