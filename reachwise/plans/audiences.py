@@ -57,9 +57,13 @@ def build_seasonal_tier(t: Tables) -> DataFrame:
 
 
 def build_seasonal_segmented(t: Tables) -> DataFrame:
-    """Tiered rows with the arm drawn per product before tier 4 is dropped."""
+    """Tiered rows with the arm drawn per product before tier 4 is dropped.
+
+    The draw reads its input twice (counts and ranks), so the tiered rows are
+    checkpointed first rather than aggregating the transactions twice.
+    """
     return exp.split_arms(
-        build_seasonal_tier(t), SEASONAL_KEYS, ["product"], P.SEASONAL_ARM_SHARE,
+        materialize(build_seasonal_tier(t)), SEASONAL_KEYS, ["product"], P.SEASONAL_ARM_SHARE,
         P.SEASONAL_ARM_SALT, P.SEASONAL_ARM_LABEL, offers.partner_segment(P.PARTNER_SEGMENTS),
         tiebreak=SCORES)
 
@@ -97,15 +101,11 @@ def build_seasonal_real(t: Tables) -> DataFrame:
     """Real audience rows: segment, tier, capped target, offer and holdout.
 
     The tiered rows (one per eligible account and unit, far smaller than the
-    transactions behind them) are checkpointed first: each exact draw reads
-    its input twice (counts and ranks), and without the cut every draw would
-    recompute the transaction aggregates.
+    transactions behind them) are checkpointed before the draws: each exact
+    draw reads its input twice (counts and ranks), and without the cut every
+    draw would recompute the transaction aggregates.
     """
-    tiered = materialize(build_seasonal_tier(t))
-    segmented = exp.split_arms(
-        tiered, SEASONAL_KEYS, ["product"], P.SEASONAL_ARM_SHARE, P.SEASONAL_ARM_SALT,
-        P.SEASONAL_ARM_LABEL, offers.partner_segment(P.PARTNER_SEGMENTS), tiebreak=SCORES)
-    capped = build_seasonal_capped(segmented)
+    capped = build_seasonal_capped(build_seasonal_segmented(t))
     held = exp.stratified_holdout(capped, SEASONAL_KEYS, ["tier"], P.SEASONAL.holdout_fraction,
                                   P.SEASONAL.holdout_salt, tiebreak=SCORES)
     return (held.withColumns({
@@ -246,7 +246,7 @@ def target_band(spark: SparkSession, root: str) -> DataFrame:
 
 def stratified_holdout(spark: SparkSession, root: str) -> DataFrame:
     """Exact 10% holdout per tier over the capped seasonal rows."""
-    capped = build_seasonal_capped(build_seasonal_tier(Tables(spark, root)))
+    capped = build_seasonal_capped(materialize(build_seasonal_tier(Tables(spark, root))))
     held = exp.stratified_holdout(capped, SEASONAL_KEYS, ["tier"], P.SEASONAL.holdout_fraction,
                                   P.SEASONAL.holdout_salt, tiebreak=SCORES)
     return held.select("account_id", "business_unit", "tier", "control_group")
