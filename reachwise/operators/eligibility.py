@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachwise.functions.columns import dec, first_true, flag
+from reachwise.operators.spend import in_window
 
 PASSED = "passed"
 
@@ -138,12 +139,10 @@ def transactor_flag(accounts: DataFrame, txns: DataFrame, window: tuple[dt.date,
     partial aggregate, so a hot account costs one row per task) and then
     left-joined, so the account side is never fanned out.
     """
-    start, end = window
-    in_window = (F.col("business_unit").isin(list(units))
-                 & F.col("txn_date").between(F.lit(start), F.lit(end)))
+    dated = F.col("business_unit").isin(list(units)) & in_window(txns, window)
     kinds = list(types) + list(exclude_types)
     per_account = (
-        txns.where(in_window & F.col("txn_type").isin(kinds))
+        txns.where(dated & F.col("txn_type").isin(kinds))
         .groupBy("account_id")
         .agg(F.max(F.col("txn_type").isin(list(types))).alias("_bought"),
              F.max(F.col("txn_type").isin(list(exclude_types)) if exclude_types else F.lit(False))

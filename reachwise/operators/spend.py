@@ -23,13 +23,23 @@ def distinct_transactions(txns: DataFrame) -> DataFrame:
     return txns.dropDuplicates(["txn_id"])
 
 
+def in_window(txns: DataFrame, window: tuple[dt.date, dt.date]):
+    """Transaction-date window condition; on a landed table partitioned by
+    transaction month it also names the months, so whole partitions outside
+    the window are never read."""
+    start, end = window
+    cond = F.col("txn_date").between(F.lit(start), F.lit(end))
+    if "txn_month" in txns.columns:
+        cond = cond & F.col("txn_month").between(f"{start:%Y%m}", f"{end:%Y%m}")
+    return cond
+
+
 def scheme_purchases(txns: DataFrame, window: tuple[dt.date, dt.date], units: Sequence[int],
                      types: Sequence[str] = ("SCH",), positive_only: bool = True) -> DataFrame:
     """Distinct transactions of the given types and units inside the window."""
-    start, end = window
     cond = (F.col("txn_type").isin(list(types))
             & F.col("business_unit").isin(list(units))
-            & F.col("txn_date").between(F.lit(start), F.lit(end)))
+            & in_window(txns, window))
     if positive_only:
         cond = cond & (F.col("amount") > 0)
     return distinct_transactions(txns.where(cond))
@@ -56,7 +66,7 @@ def enrich_transactions(txns: DataFrame, window: tuple[dt.date, dt.date],
     intl = F.col("international") == 1
     either_null = F.col("entry_mode").isNull() | F.col("international").isNull()
     mk = month_key()
-    base = distinct_transactions(txns.where(F.col("txn_date").between(F.lit(start), F.lit(end))))
+    base = distinct_transactions(txns.where(in_window(txns, window)))
     return base.select(
         "txn_id", "account_id", "txn_date", "txn_type", "amount",
         mk.alias("month_key"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from reachwise.sources.schemas import TABLES
 
@@ -26,20 +27,37 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
 
 
+# Partition column of each landed table (see reachwise.sources.loaders).
+LANDED_PARTITIONS = {"card_txns": "txn_month", "message_events": "event_date"}
+
+
+def read_landed(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a landed, partitioned table with its declared schema plus the
+    partition column, so date filters can prune whole partitions."""
+    schema = T.StructType([*TABLES[name].fields,
+                           T.StructField(LANDED_PARTITIONS[name], T.StringType())])
+    return spark.read.schema(schema).parquet(path)
+
+
 class Tables:
     """Lazy accessor for the input tables under one root folder.
 
     ``Tables(spark, root).card_txns`` is a fresh scan each time it is used;
     scans are cheap to declare and Catalyst prunes each to what its query needs.
+    ``landed`` maps a table name to its landed, partitioned location; jobs
+    then add partition filters derived from their date windows.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, landed: dict[str, str] | None = None):
         self.spark = spark
         self.root = root
+        self.landed = dict(landed or {})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLES:
             raise AttributeError(name)
+        if name in self.landed:
+            return read_landed(self.spark, self.landed[name], name)
         return read_table(self.spark, self.root, name)
 
 

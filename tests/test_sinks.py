@@ -60,3 +60,18 @@ def test_resend_one_table_for_a_past_date(spark, tmp_path):
     assert [r.table_name for r in again.collect()] == ["onboarding_status"]
     assert again.first().rows == first["onboarding_status"]
     assert os.path.isdir(os.path.join(out, "onboarding_milestones_20240201"))
+
+
+def test_landed_transactions_prune_months_and_give_the_same_baseline(spark, tmp_path):
+    from reachwise.plans import audiences
+    from reachwise.sources.tables import Tables
+
+    root = os.path.join(data_dir(), "sf0.001")
+    landed = str(tmp_path / "txns")
+    loaders.land_card_txns(spark, os.path.join(root, "card_txns.parquet"), landed,
+                           str(tmp_path / "bad"))
+    plain = audiences.seasonal_baseline(Tables(spark, root))
+    pruned = audiences.seasonal_baseline(Tables(spark, root, landed={"card_txns": landed}))
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, pruned.collect()))
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(txn_month" in plan
