@@ -114,3 +114,36 @@ def holdout_spend_comparison(spark: SparkSession, root: str) -> DataFrame:
         F.avg("spend_post90").cast("double").alias("mean_post90"),
         (F.count_if(F.col("spent") == "Y") / F.count(F.lit(1))).cast("double").alias("spent_share"),
     )
+
+
+LIFT_WINDOWS = ("spend_post30", "spend_post60", "spend_post90")
+
+
+def holdout_lift(spark: SparkSession, root: str) -> DataFrame:
+    """Spend lift of treatment over control per campaign, segment and window.
+
+    For each post-campaign spend window: audience sizes with a known spend,
+    the two means, their difference (lift), its Welch standard error and the
+    z value. Rows are de-duplicated and seeds removed first, as in the
+    holdout comparison; a side with fewer than two known spends has no
+    standard error.
+    """
+    attrs = eng.drop_test_rows(Tables(spark, root).campaign_attributes).distinct()
+    pairs = F.array(*[F.struct(F.lit(w).alias("spend_window"), F.col(w).cast("double").alias("_v"))
+                      for w in LIFT_WINDOWS])
+    long = attrs.select("campaign_id", "segment", "control_group", F.inline(pairs)).where(
+        F.col("_v").isNotNull())
+    treat, ctrl = F.col("control_group") == "N", F.col("control_group") == "Y"
+    g = long.groupBy("campaign_id", "segment", "spend_window").agg(
+        F.count_if(treat).alias("treatment_n"), F.count_if(ctrl).alias("control_n"),
+        F.avg(F.when(treat, F.col("_v"))).alias("treatment_mean"),
+        F.avg(F.when(ctrl, F.col("_v"))).alias("control_mean"),
+        F.var_samp(F.when(treat, F.col("_v"))).alias("_vt"),
+        F.var_samp(F.when(ctrl, F.col("_v"))).alias("_vc"))
+    se = F.sqrt(F.try_divide(F.col("_vt"), F.col("treatment_n"))
+                + F.try_divide(F.col("_vc"), F.col("control_n")))
+    return g.select(
+        "campaign_id", "segment", "spend_window", "treatment_n", "control_n", "treatment_mean",
+        "control_mean", (F.col("treatment_mean") - F.col("control_mean")).alias("lift"),
+        se.alias("std_error"),
+        F.when(se > 0, (F.col("treatment_mean") - F.col("control_mean")) / se).alias("z"))

@@ -194,3 +194,27 @@ WHERE txn_id IS NOT NULL AND account_id IS NOT NULL AND txn_date IS NOT NULL
 LOAD_MESSAGE_EVENTS_SQL = """
 SELECT DISTINCT * FROM message_events WHERE event_id IS NOT NULL AND customer_id IS NOT NULL
 """
+
+HOLDOUT_LIFT_SQL = """
+WITH a AS (SELECT DISTINCT * FROM campaign_attributes
+           WHERE customer_id IS NOT NULL AND customer_id NOT LIKE 'TEST%'),
+l AS (
+  SELECT campaign_id, segment, control_group, 'spend_post30' AS spend_window, spend_post30::DOUBLE AS v FROM a
+  UNION ALL SELECT campaign_id, segment, control_group, 'spend_post60', spend_post60::DOUBLE FROM a
+  UNION ALL SELECT campaign_id, segment, control_group, 'spend_post90', spend_post90::DOUBLE FROM a
+), g AS (
+  SELECT campaign_id, segment, spend_window,
+    count(CASE WHEN control_group = 'N' THEN 1 END) AS treatment_n,
+    count(CASE WHEN control_group = 'Y' THEN 1 END) AS control_n,
+    avg(CASE WHEN control_group = 'N' THEN v END) AS treatment_mean,
+    avg(CASE WHEN control_group = 'Y' THEN v END) AS control_mean,
+    var_samp(CASE WHEN control_group = 'N' THEN v END) AS vt,
+    var_samp(CASE WHEN control_group = 'Y' THEN v END) AS vc
+  FROM l WHERE v IS NOT NULL GROUP BY campaign_id, segment, spend_window
+)
+SELECT campaign_id, segment, spend_window, treatment_n, control_n, treatment_mean, control_mean,
+  treatment_mean - control_mean AS lift, sqrt(vt / treatment_n + vc / control_n) AS std_error,
+  CASE WHEN sqrt(vt / treatment_n + vc / control_n) > 0
+       THEN (treatment_mean - control_mean) / sqrt(vt / treatment_n + vc / control_n) END AS z
+FROM g
+"""

@@ -100,6 +100,7 @@ REPORT_CASES = {
     "report_stage_counts": (reports.report_stage_counts, reports_sql.REPORT_STAGE_COUNTS_SQL),
     "holdout_spend_comparison": (reports.holdout_spend_comparison,
                                  reports_sql.HOLDOUT_SPEND_COMPARISON_SQL),
+    "holdout_lift": (reports.holdout_lift, reports_sql.HOLDOUT_LIFT_SQL),
     "frequency": (checks.frequency, reports_sql.FREQUENCY_SQL),
     "crosstab": (checks.crosstab, reports_sql.CROSSTAB_SQL),
     "duplicate_rows": (checks.duplicate_rows, reports_sql.DUPLICATE_ROWS_SQL),
