@@ -37,16 +37,22 @@ def profile(spark: SparkSession, root: str) -> DataFrame:
                          ["amount", "txn_date", "posted_at", "international"])
 
 
-def consent_reach(spark: SparkSession, root: str) -> DataFrame:
-    """Treatment rows of the travel audience by opt-in combination."""
-    t = Tables(spark, root)
-    treat = A.build_travel_audience(t).where(F.col("control_group") == "N").select("customer_id")
+def consent_reach_of(t: Tables, audience: DataFrame) -> DataFrame:
+    """Treatment rows of an audience by (spam, regulatory) opt-in; seeds match
+    no account and fall in the NULL/NULL group."""
+    treat = audience.where(F.col("control_group") == "N").select("customer_id")
     consent = t.account_profile.select(F.col("account_id").alias("customer_id"), "spam_optin",
                                        "regulatory_optin")
     joined = treat.join(consent, "customer_id", "left")
     return joined.groupBy("spam_optin", "regulatory_optin").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def consent_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Treatment rows of the travel audience by opt-in combination."""
+    t = Tables(spark, root)
+    return consent_reach_of(t, A.build_travel_audience(t))
+
+
 def tier_control_crosstab(spark: SparkSession, root: str) -> DataFrame:
     """Real seasonal audience rows by tier and control flag, zeros shown."""
     real = A.build_seasonal_real(Tables(spark, root))

@@ -46,11 +46,14 @@ def seasonal_audience(spark: SparkSession, root: str) -> DataFrame:
 
 
 def travel_audience(spark: SparkSession, root: str) -> DataFrame:
-    """Build the travel audience, replace its table and store waterfall and checks."""
+    """Build the travel audience, replace its table and store waterfall,
+    checks and the consent reach of its treatment rows."""
     t = Tables(spark, root)
     wf = elig.waterfall_report(audiences.travel_population(t), P.TRAVEL.rules)
-    return _campaign_run(spark, audiences.build_travel_audience(t), wf, checks.travel_checks_of,
-                         t, "travel_audience")
+    stored = _campaign_run(spark, audiences.build_travel_audience(t), wf, checks.travel_checks_of,
+                           t, "travel_audience")
+    sinks.publish(checks.consent_reach_of(t, stored), "travel_audience_consent_reach")
+    return stored
 
 
 def rate_audience(spark: SparkSession, root: str) -> DataFrame:
