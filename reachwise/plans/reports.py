@@ -83,6 +83,15 @@ def report_stage_counts(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct("customer_id").alias("customers"), F.count(F.lit(1)).alias("rows"))
 
 
+def report_daily_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct customers per campaign, stage, control flag and event date in
+    the seasonal report: the daily series behind the engagement dashboard.
+    Silent control rows carry no event and are left out."""
+    report = seasonal_report_rows(spark, root).where(F.col("event_date").isNotNull())
+    return report.groupBy("campaign_id", "stage", "control_group", "event_date").agg(
+        F.count_distinct("customer_id").alias("customers"))
+
+
 def report_seed_leak_check(spark: SparkSession, root: str) -> DataFrame:
     """Seeds and NULL customers found in each report and the funnel (all 0)."""
     reports = [

@@ -218,3 +218,9 @@ SELECT campaign_id, segment, spend_window, treatment_n, control_n, treatment_mea
        THEN (treatment_mean - control_mean) / sqrt(vt / treatment_n + vc / control_n) END AS z
 FROM g
 """
+
+REPORT_DAILY_ENGAGEMENT_SQL = f"""
+SELECT campaign_id, stage, control_group, event_date, count(DISTINCT customer_id) AS customers
+FROM ({SEASONAL_REPORT_SQL}) WHERE event_date IS NOT NULL
+GROUP BY campaign_id, stage, control_group, event_date
+"""

@@ -98,6 +98,8 @@ REPORT_CASES = {
     "travel_report": (reports.travel_report_rows, reports_sql.TRAVEL_REPORT_SQL),
     "rate_report": (reports.rate_report_rows, reports_sql.RATE_REPORT_SQL),
     "report_stage_counts": (reports.report_stage_counts, reports_sql.REPORT_STAGE_COUNTS_SQL),
+    "report_daily_engagement": (reports.report_daily_engagement,
+                                reports_sql.REPORT_DAILY_ENGAGEMENT_SQL),
     "holdout_spend_comparison": (reports.holdout_spend_comparison,
                                  reports_sql.HOLDOUT_SPEND_COMPARISON_SQL),
     "holdout_lift": (reports.holdout_lift, reports_sql.HOLDOUT_LIFT_SQL),
