@@ -142,31 +142,43 @@ def spend_and_get_seeds(audience: DataFrame, groups: Sequence[str], keys: Sequen
        absent when the group has a single treatment row;
     3. a random treatment row per group ('N', 'Y');
     4. another independent random treatment row per group ('N', 'N').
+
+    One aggregate per (group, control flag) picks scenarios 1, 3 and 4 and
+    the first row of scenario 2's order; a second aggregate over the rows
+    after that first one picks scenario 2. Both merge inside each task.
     """
     s2, s3, s4 = salts
-    treat = audience.where(F.col(control) == "N")
-
-    def stamp(df: DataFrame, scenario: int, activated: Column, qualified: str) -> DataFrame:
-        return df.withColumns({
-            "scenario": F.lit(scenario), "source_id": F.col(source),
-            "offer_activated": activated, "spend_qualified": F.lit(qualified),
-        })
-
-    tie = salted_hash(f"{s2}:tie", *keys)
-    sc1 = _pick(audience, [*groups, control], F.struct(F.col(target), tie), "max")
-    sc1 = stamp(sc1, 1, F.when(F.col(control) == "N", "Y").otherwise("N"), "N")
-
+    cols = audience.columns
+    row = F.struct(*cols)
     h2 = F.struct(salted_hash(s2, *keys).alias("h"), *[F.col(k) for k in keys])
-    firsts = (treat.groupBy(*[F.col(g).alias(f"_f_{g}") for g in groups])
-              .agg(F.min(h2).alias("_first")))
-    cond = [F.col(g).eqNullSafe(F.col(f"_f_{g}")) for g in groups]
-    after_first = (treat.join(firsts, cond).where(h2 > F.col("_first"))
-                   .drop("_first", *[f"_f_{g}" for g in groups]))
-    sc2 = stamp(_pick(after_first, groups, h2), 2, F.lit("Y"), "Y")
-
-    sc3 = stamp(_pick(treat, groups, salted_hash(s3, *keys)), 3, F.lit("N"), "Y")
-    sc4 = stamp(_pick(treat, groups, salted_hash(s4, *keys)), 4, F.lit("N"), "N")
-    return sc1.unionByName(sc2).unionByName(sc3).unionByName(sc4)
+    tie = salted_hash(f"{s2}:tie", *keys)
+    gk = [f"_g_{g}" for g in groups]
+    per_group = audience.groupBy(*[F.col(g).alias(k) for g, k in zip(groups, gk)],
+                                 F.col(control).alias("_ctl")).agg(
+        F.max_by(row, F.struct(F.col(target), tie)).alias("_s1"),
+        F.min_by(row, salted_hash(s3, *keys)).alias("_s3"),
+        F.min_by(row, salted_hash(s4, *keys)).alias("_s4"),
+        F.min(h2).alias("_first"))
+    is_treat = F.col("_ctl") == "N"
+    picked = per_group.select(F.inline(F.array(
+        F.struct(F.lit(1).alias("scenario"), F.col("_s1").alias("_row")),
+        F.struct(F.lit(3).alias("scenario"), F.when(is_treat, F.col("_s3")).alias("_row")),
+        F.struct(F.lit(4).alias("scenario"), F.when(is_treat, F.col("_s4")).alias("_row")),
+    ))).where(F.col("_row").isNotNull()).select("scenario", "_row.*")
+
+    firsts = per_group.where(is_treat).select(*gk, "_first")
+    cond = [F.col(g).eqNullSafe(F.col(k)) for g, k in zip(groups, gk)]
+    after_first = (audience.where(F.col(control) == "N").join(firsts, cond)
+                   .where(h2 > F.col("_first")).drop("_first", *gk))
+    second = _pick(after_first, groups, h2).withColumn("scenario", F.lit(2))
+
+    seeds = picked.unionByName(second.select("scenario", *cols))
+    sc = F.col("scenario")
+    activated = (F.when(sc == 1, F.when(F.col(control) == "N", "Y").otherwise("N"))
+                 .when(sc == 2, "Y").otherwise("N"))
+    qualified = F.when(sc.isin(2, 3), "Y").otherwise("N")
+    return seeds.withColumns({"source_id": F.col(source), "offer_activated": activated,
+                              "spend_qualified": qualified})
 
 
 def rate_seeds(audience: DataFrame, groups: Sequence[str], keys: Sequence[str], salt: str,
