@@ -8,6 +8,7 @@ so what a caller reads is what downstream systems will read.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -120,13 +121,17 @@ def export_dated_csv(spark: SparkSession, root: str, out_root: str | None = None
     return sinks.export_dated_csv(spark, tables, out_root, run_date)
 
 
-def landing_root(spark: SparkSession) -> str:
-    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "landing")
+def landing_root(spark: SparkSession, root: str) -> str:
+    """Landing folder for one source root: each source lands into its own
+    tables, so a re-run over the same input replaces the same partitions and
+    two different sources never mix."""
+    source = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "landing", source)
 
 
 def load_card_txns(spark: SparkSession, root: str) -> DataFrame:
     """Land the raw transaction file into the month-partitioned table."""
-    base = landing_root(spark)
+    base = landing_root(spark, root)
     return loaders.land_card_txns(spark, table_path(root, "card_txns"),
                                   os.path.join(base, "card_txns"),
                                   os.path.join(base, "card_txns_quarantine"))
@@ -134,7 +139,7 @@ def load_card_txns(spark: SparkSession, root: str) -> DataFrame:
 
 def load_message_events(spark: SparkSession, root: str) -> DataFrame:
     """Land the raw message events into the date-partitioned table."""
-    base = landing_root(spark)
+    base = landing_root(spark, root)
     return loaders.land_message_events(spark, table_path(root, "message_events"),
                                        os.path.join(base, "message_events"),
                                        os.path.join(base, "message_events_quarantine"))
