@@ -45,17 +45,23 @@ class Tables:
     ``Tables(spark, root).card_txns`` is a fresh scan each time it is used;
     scans are cheap to declare and Catalyst prunes each to what its query needs.
     ``landed`` maps a table name to its landed, partitioned location; jobs
-    then add partition filters derived from their date windows.
+    then add partition filters derived from their date windows. ``catalog``
+    maps a table name to a catalog table, such as the bucketed account
+    layout of :mod:`reachwise.sources.layout`.
     """
 
-    def __init__(self, spark: SparkSession, root: str, landed: dict[str, str] | None = None):
+    def __init__(self, spark: SparkSession, root: str, landed: dict[str, str] | None = None,
+                 catalog: dict[str, str] | None = None):
         self.spark = spark
         self.root = root
         self.landed = dict(landed or {})
+        self.catalog = dict(catalog or {})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLES:
             raise AttributeError(name)
+        if name in self.catalog:
+            return self.spark.table(self.catalog[name])
         if name in self.landed:
             return read_landed(self.spark, self.landed[name], name)
         return read_table(self.spark, self.root, name)

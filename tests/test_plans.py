@@ -63,3 +63,24 @@ def test_filters_and_columns_reach_the_scan(spark):
     columns = scan[scan.index("[") + 1:scan.index("]")]
     for unused in ("merchant_name", "wallet_type", "entry_mode", "posted_at", "category"):
         assert unused not in columns
+
+
+def test_bucketed_account_tables_join_without_shuffle(spark):
+    from reachwise.operators import eligibility as elig
+    from reachwise.sources.layout import write_bucketed_accounts
+    from reachwise.sources.tables import Tables
+
+    root = os.path.join(data_dir(), "sf0.001")
+    names = write_bucketed_accounts(spark, root, buckets=4, tables=("account_profile", "card_accounts"))
+    t = Tables(spark, root, catalog=names)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = elig.account_base(t.account_profile, t.card_accounts, ("A", "B", "C"))
+        plan = plan_text(df)
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        plain = elig.account_base(Tables(spark, root).account_profile,
+                                  Tables(spark, root).card_accounts, ("A", "B", "C"))
+        assert sorted(map(tuple, df.collect())) == sorted(map(tuple, plain.collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
