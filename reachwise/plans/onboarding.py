@@ -183,3 +183,24 @@ def onboarding_milestone_rates(spark: SparkSession, root: str) -> DataFrame:
         *[F.col(f"within_{n}") for n in MILESTONE_WINDOWS],
         *[(F.col(f"within_{n}") / F.col("accounts")).cast("double").alias(f"share_{n}")
           for n in MILESTONE_WINDOWS])
+
+
+WEEKLY_TASKS = (("activation", "activated"), ("app_link", "app_linked"), ("sch", "purchased"),
+                ("repay", "repaid"))
+
+
+def onboarding_weekly_cohorts(spark: SparkSession, root: str, within_days: int = 30) -> DataFrame:
+    """Accounts opened per week (Monday start) and journey group, with the
+    number and share that reached activation, app link, first scheme purchase
+    and first repayment within ``within_days`` of opening: the journey's
+    progress over time, one aggregate over the milestone rows."""
+    ms = onboarding_milestones_rows(spark, root).withColumn(
+        "open_week", F.to_date(F.date_trunc("week", F.col("open_date"))))
+    aggs = [F.count(F.lit(1)).alias("accounts")]
+    for milestone, label in WEEKLY_TASKS:
+        aggs.append(F.count_if(F.col(f"days_to_{milestone}") <= within_days).alias(label))
+    counted = ms.groupBy("open_week", "journey_group").agg(*aggs)
+    return counted.select(
+        "open_week", "journey_group", "accounts", *[label for _, label in WEEKLY_TASKS],
+        *[(F.col(label) / F.col("accounts")).cast("double").alias(f"{label}_share")
+          for _, label in WEEKLY_TASKS])

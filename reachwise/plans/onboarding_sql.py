@@ -210,3 +210,17 @@ SELECT journey_group, milestone, count(*) AS accounts,
   (count(CASE WHEN d <= 60 THEN 1 END) / count(*))::DOUBLE AS share_60
 FROM long GROUP BY journey_group, milestone
 """
+
+ONBOARDING_WEEKLY_COHORTS_SQL = f"""
+WITH m AS ({ONBOARDING_MILESTONES_SQL})
+SELECT CAST(date_trunc('week', open_date) AS DATE) AS open_week, journey_group, count(*) AS accounts,
+  count(CASE WHEN days_to_activation <= 30 THEN 1 END) AS activated,
+  count(CASE WHEN days_to_app_link <= 30 THEN 1 END) AS app_linked,
+  count(CASE WHEN days_to_sch <= 30 THEN 1 END) AS purchased,
+  count(CASE WHEN days_to_repay <= 30 THEN 1 END) AS repaid,
+  (count(CASE WHEN days_to_activation <= 30 THEN 1 END) / count(*))::DOUBLE AS activated_share,
+  (count(CASE WHEN days_to_app_link <= 30 THEN 1 END) / count(*))::DOUBLE AS app_linked_share,
+  (count(CASE WHEN days_to_sch <= 30 THEN 1 END) / count(*))::DOUBLE AS purchased_share,
+  (count(CASE WHEN days_to_repay <= 30 THEN 1 END) / count(*))::DOUBLE AS repaid_share
+FROM m GROUP BY 1, 2
+"""

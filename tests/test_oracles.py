@@ -76,6 +76,8 @@ ONBOARDING_CASES = {
     "funnel_stage_counts": (onboarding.funnel_stage_counts, onboarding_sql.FUNNEL_STAGE_COUNTS_SQL),
     "onboarding_milestone_rates": (onboarding.onboarding_milestone_rates,
                                    onboarding_sql.ONBOARDING_MILESTONE_RATES_SQL),
+    "onboarding_weekly_cohorts": (onboarding.onboarding_weekly_cohorts,
+                                  onboarding_sql.ONBOARDING_WEEKLY_COHORTS_SQL),
 }
 
 
