@@ -84,3 +84,34 @@ def test_bucketed_account_tables_join_without_shuffle(spark):
         assert sorted(map(tuple, df.collect())) == sorted(map(tuple, plain.collect()))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def _job_functions():
+    import inspect
+
+    out = []
+    for module in (audiences, checks, onboarding, reports):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if fn.__module__ != module.__name__ or name.startswith("_"):
+                continue
+            params = list(inspect.signature(fn).parameters)
+            if params[:2] == ["spark", "root"]:
+                out.append((f"{module.__name__.rsplit('.', 1)[-1]}.{name}", fn))
+    return out
+
+
+# Jobs with one deliberate single-partition step over a small, bounded set:
+# the seed numbering (seed rows only: groups x scenarios) and the per-value
+# offsets of the leading score (about a hundred rows).
+BOUNDED_SINGLE_PARTITION = {
+    "audiences.append_seeds", "audiences.seasonal_audience_rows", "audiences.travel_audience_rows",
+    "audiences.rate_audience_rows", "audiences.travel_seed_rows", "checks.consent_reach",
+    "audiences.rank_by_scores",
+}
+
+
+@pytest.mark.parametrize("name,fn", _job_functions(), ids=[n for n, _ in _job_functions()])
+def test_every_job_plan_stays_in_the_jvm(spark, name, fn):
+    plan = plan_text(fn(spark, os.path.join(data_dir(), "sf0.001")))
+    assert "EvalPython" not in plan and "PythonUDF" not in plan
+    assert single_partition_ok(plan) or name in BOUNDED_SINGLE_PARTITION
