@@ -55,17 +55,20 @@ def source_targets(
 ) -> DataFrame:
     """Token target of every source; ``totals`` has one row per source (source, source_size).
 
+    Sources take the curriculum's schedules in turn by name, an empty name last.
+
     The targets share the sum of all sizes by schedule integral. None exceeds ``max_repeats``
     times its source: with sources sorted by how soon they reach that limit, the limited ones
     come first, and the first other one fixes the words per unit of weight for the rest.
     """
     kinds = len(curriculum)
-    kind = (F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1) % kinds + 1
+    by_name = [F.col("source") == "", F.col("source")]
+    kind = (F.row_number().over(Window.orderBy(*by_name)) - 1) % kinds + 1
     pick = lambda values: F.element_at(F.array(*(F.lit(v) for v in values)), F.col("kind"))
     arrays = lambda rows: F.array(*(F.array(*(F.lit(float(x)) for x in r)) for r in rows))
     demands = [cumulative_demand(w) for w in curriculum]
     everything = Window.partitionBy()
-    before = Window.orderBy(F.col("most") / F.col("weight"), F.col("source").asc_nulls_last()).rowsBetween(
+    before = Window.orderBy(F.col("most") / F.col("weight"), *by_name).rowsBetween(
         Window.unboundedPreceding, -1
     )
     earlier = lambda c: F.coalesce(F.sum(c).over(before), F.lit(0.0))
@@ -111,18 +114,17 @@ def mix(
     """
     knots = len(curriculum[0])
     order = F.shiftrightunsigned(F.xxhash64(F.col("doc_id"), F.lit("mix")), 1)
-    rows = nested(docs, id=F.col("doc_id"), source=F.col("source"), size=word_count(F.col("text")) if size is None else size, order=order)
+    # Never null, so that the join below needs no other partitioning than the running total.
+    source = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
+    rows = nested(docs, id=F.col("doc_id"), source=source, size=word_count(F.col("text")) if size is None else size, order=order)
     rows = rows.withColumn("slice", F.shiftright("order", 63 - SLICE_BITS).cast("int"))
     sums = rows.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     targets = source_targets(sums.groupBy("source").agg(F.sum("slice_size").alias("source_size")), curriculum, max_repeats)
     so_far = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select(
-        F.col("source").alias("s"), F.col("slice").alias("p"), F.coalesce(F.sum("slice_size").over(so_far), F.lit(0)).alias("offset")
-    )
-    plan = offsets.join(targets, offsets.s.eqNullSafe(targets.source)).drop("source")
+    offsets = sums.select("source", "slice", F.coalesce(F.sum("slice_size").over(so_far), F.lit(0)).alias("offset"))
     within = Window.partitionBy("source", "slice").orderBy("order", "id", "size").rowsBetween(Window.unboundedPreceding, -1)
     placed = rows.withColumn("ahead", F.coalesce(F.sum("size").over(within), F.lit(0)))
-    joined = placed.join(plan, placed.source.eqNullSafe(plan.s) & (placed.slice == plan.p))
+    joined = placed.join(offsets.join(targets, "source"), ["source", "slice"])
     first = F.col("offset") + F.col("ahead")
     starts = F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), lambda n: n * F.col("source_size") + first)
     used = F.when(F.col("size") > 0, F.filter(starts, lambda s: s + F.col("size") / 2 < F.col("target")))
