@@ -19,7 +19,12 @@ from reachwise.functions.columns import MONEY, first_true, round_money
 
 
 def distinct_transactions(txns: DataFrame) -> DataFrame:
-    """One row per ``txn_id``; rows equal in txn_id are copies of one another."""
+    """One row per ``txn_id``; rows equal in txn_id are copies of one another.
+
+    A landed table (partitioned by month) holds each id once already.
+    """
+    if "txn_month" in txns.columns:
+        return txns
     return txns.dropDuplicates(["txn_id"])
 
 
