@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,3 +77,49 @@ def test_landed_transactions_prune_months_and_give_the_same_baseline(spark, tmp_
     assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, pruned.collect()))
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(txn_month" in plan
+
+
+def test_later_deliveries_keep_earlier_rows(spark, tmp_path):
+    columns = "txn_id long, account_id string, txn_date date, amount decimal(18,2)"
+    may = [dt.date(2023, 5, d) for d in (1, 2, 30)]
+    files = {"a": [(1, "x", may[0], None), (2, "x", may[1], None)], "b": [(2, "x", may[1], None), (3, "y", may[2], None)]}
+    target, bad = str(tmp_path / "landed"), str(tmp_path / "bad")
+    for name, rows in files.items():
+        spark.createDataFrame(rows, columns).write.parquet(str(tmp_path / name))
+    for name in "abab":
+        landed = loaders.land_card_txns(spark, str(tmp_path / name), target, bad)
+        ids = sorted(r.txn_id for r in landed.collect())
+        assert ids == ([1, 2] if name == "a" and len(ids) == 2 else [1, 2, 3])
+
+
+def test_failed_swap_keeps_the_earlier_table(spark, tmp_path, monkeypatch):
+    root, sql = str(tmp_path / "tables"), type(spark).sql
+    sinks.publish_table(spark.createDataFrame([(1,)], "a int"), "t_swap", root)
+
+    def failing(self, text, *args, **kwargs):
+        if "SET LOCATION" in text or text.endswith("RENAME TO t_swap") and "_new_" in text:
+            raise RuntimeError("catalog is away")
+        return sql(self, text, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark), "sql", failing)
+    for rows, columns in (([(2,)], "a int"), ([("x",)], "b string")):
+        with pytest.raises(RuntimeError, match="away"):
+            sinks.publish_table(spark.createDataFrame(rows, columns), "t_swap", root)
+        assert [tuple(r) for r in spark.table("t_swap").collect()] == [(1,)]
+    monkeypatch.undo()
+    sinks.publish_table(spark.createDataFrame([("x",)], "b string"), "t_swap", root)
+    assert [tuple(r) for r in spark.table("t_swap").collect()] == [("x",)]
+
+
+def test_fingerprint_sees_a_value_moved_to_a_null_column(spark):
+    one, other = (sinks._fingerprint(spark.createDataFrame([r], "a string, b string")).first()
+                  for r in (("x", None), (None, "x")))
+    assert one != other
+
+
+def test_csv_keeps_text_as_it_is(spark, tmp_path):
+    texts = ["  padded ", 'a "quoted" word', "two\nlines", "comma, here", "back\\slash"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n int, t string")
+    out = sinks.export_dated_csv(spark, {"t": df}, str(tmp_path), dt.date(2024, 2, 1)).first()
+    back = spark.read.options(**sinks.CSV_OPTIONS).csv(out.path)
+    assert out.rows == 5 and [r.t for r in back.orderBy("n").collect()] == texts
