@@ -1,7 +1,7 @@
 """Continuously maintained tables from arriving events.
 
-Both jobs keep their running state in Spark's checkpointed state store and
-publish each micro-batch's changed keys to a change log, one folder per batch
+The funnel keeps its running state in Spark's checkpointed state store, the
+monthly totals in stored batches of transactions. Both publish each micro-batch's changed keys to a change log, one folder per batch
 id. A batch that is re-run after a failure overwrites its own folder, so the
 log is exactly-once, and a restart resumes from the checkpoint without losing
 or double-counting events. The maintained table is the latest change per key.
@@ -115,24 +115,39 @@ def first_touch_funnel_table(spark: SparkSession, changes: str, launches: DataFr
         F.col("onboarding_group").alias("campaign_group"))
 
 
-def start_monthly_spend(txns: DataFrame, changes: str, checkpoint: str,
-                        duplicate_delay: str = "7 days", types=("SCH",),
-                        available_now: bool = True) -> StreamingQuery:
+POSTED = "txn_id long, account_id string, amount decimal(18,2), batch_id long, month_key string"
+
+
+def start_monthly_spend(txns: DataFrame, posted: str, changes: str, checkpoint: str,
+                        types=("SCH",), available_now: bool = True) -> StreamingQuery:
     """Maintain scheme spend and distinct transactions per account and month.
 
-    ``txns`` is a streaming DataFrame of posted transactions. Copies of a
-    transaction (same txn_id, same posting time) are dropped with state kept
-    for ``duplicate_delay`` of posting time, so the state stays bounded. The
-    month comes from txn_date, so a late posting updates its own month.
+    ``txns`` is a streaming DataFrame of posted transactions, in any order. Each
+    batch is stored under ``posted`` by month; then the totals of the accounts
+    and months in it are computed again from all stored batches, each txn_id
+    once. So neither a late posting nor a copy that arrives much later is lost
+    or counted twice, and a batch only reads the months that it touches.
     """
-    rows = (txns.where(F.col("txn_type").isin(list(types)))
-            .withColumn("_posted", F.col("posted_at").cast("timestamp"))
-            .withWatermark("_posted", duplicate_delay)
-            .dropDuplicatesWithinWatermark(["txn_id"]))
-    monthly = (rows.groupBy(F.col("account_id"),
-                            F.date_format("txn_date", "yyyyMM").alias("month_key"))
-               .agg(F.sum("amount").alias("sch_amount"), F.count(F.lit(1)).alias("sch_count")))
-    return _start(monthly, changes, checkpoint, "monthly_spend", available_now)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        folder = os.path.join(posted, f"batch_id={batch_id}")
+        (batch.where(F.col("txn_type").isin(list(types)))
+         .select("txn_id", "account_id", F.col("amount").cast(MONEY).alias("amount"),
+                 F.date_format("txn_date", "yyyyMM").alias("month_key"))
+         .write.mode("overwrite").partitionBy("month_key").parquet(folder))
+        stored = (spark.read.schema(POSTED).parquet(posted)
+                  .where(F.col("batch_id") <= batch_id))  # a batch that is run again sees no later one
+        touched = stored.where(F.col("batch_id") == batch_id).select(*KEY_MONTHLY).distinct()
+        months = [r[0] for r in touched.select("month_key").distinct().collect()]
+        (stored.where(F.col("month_key").isin(months)).join(touched, list(KEY_MONTHLY), "left_semi")
+         .dropDuplicates(["txn_id"]).groupBy(*KEY_MONTHLY)
+         .agg(F.sum("amount").alias("sch_amount"), F.count(F.lit(1)).alias("sch_count"))
+         .write.mode("overwrite").parquet(os.path.join(changes, f"batch_id={batch_id}")))
+
+    writer = (txns.writeStream.queryName("monthly_spend").option("checkpointLocation", checkpoint)
+              .foreachBatch(write))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
 
 
 def monthly_spend_table(spark: SparkSession, changes: str, snapshots: str | None = None) -> DataFrame:

@@ -61,7 +61,19 @@ def test_late_posting_updates_its_own_month(spark, tmp_path):
                                             txn(3, "2023-06-02", "2023-06-30T09:00:00", "7.00")])
     stream = (spark.readStream.schema(CARD_TXNS).option("maxFilesPerTrigger", 1)
               .parquet(os.path.join(src, "*")))
-    maintained.start_monthly_spend(stream, changes, cp).awaitTermination()
+    maintained.start_monthly_spend(stream, changes + "-posted", changes, cp).awaitTermination()
     got = sorted(tuple(r) for r in maintained.monthly_spend_table(spark, changes).collect())
     assert got == [("0000000000000001", "202305", Decimal("15.00"), 2),
                    ("0000000000000001", "202306", Decimal("7.00"), 1)]
+
+
+def test_postings_in_any_order_all_count(spark, tmp_path):
+    src, changes, cp = str(tmp_path / "src"), str(tmp_path / "changes"), str(tmp_path / "cp")
+    stream = lambda: spark.readStream.schema(CARD_TXNS).option("maxFilesPerTrigger", 1).parquet(os.path.join(src, "*"))
+    for n, (txn, day) in enumerate([(1, 30), (2, 1), (1, 30), (3, 12)]):  # the third is a copy
+        deliver(spark, src, f"{n:04d}", CARD_TXNS, [dict(
+            txn_id=txn, account_id="0000000000000001", txn_date=dt.date(2023, 5, 1), txn_type="SCH",
+            posted_at=dt.datetime(2023, 6, day), amount=Decimal("10.00"), business_unit=330)])
+        maintained.start_monthly_spend(stream(), changes + "-posted", changes, cp).awaitTermination()
+    assert [tuple(r) for r in maintained.monthly_spend_table(spark, changes).collect()] == [
+        ("0000000000000001", "202305", Decimal("30.00"), 3)]
