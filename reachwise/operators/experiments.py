@@ -8,11 +8,10 @@ draws.
 Exact per-stratum quotas need each row's rank inside its stratum. A plain
 ``row_number() OVER (PARTITION BY stratum ...)`` sorts each stratum in a single
 task, and campaigns have three or four huge strata. Instead each row falls in
-one of ``buckets`` contiguous ranges of its hash; a small table of counts per
-(stratum, bucket) gives every bucket its offset; rows are ranked inside their
-(stratum, bucket) and the offset is added. The result equals the plain window
-rank, but the sort is spread over strata x buckets tasks, so a stratum holding
-a third of all rows still splits into many even tasks.
+one of ``buckets`` contiguous ranges of its hash, and a small table of counts
+per (stratum, bucket) tells which bucket holds the last chosen row. Only that
+bucket's rows are ranked; every other row is chosen or not by its bucket. The
+result equals the plain window rank, without sorting or moving the rest.
 """
 
 from __future__ import annotations
@@ -28,44 +27,45 @@ from reachwise.presets import CampaignMeta
 DEFAULT_BUCKETS_LOG2 = 10
 
 
-def exact_rank(df: DataFrame, keys: Sequence[str], strata: Sequence[str], salt: str,
-               rank_col: str = "_rank", size_col: str = "_size",
-               buckets_log2: int = DEFAULT_BUCKETS_LOG2,
-               tiebreak: Sequence[str] = ()) -> DataFrame:
-    """Add the row's 1-based random rank in its stratum and the stratum size.
+def draw(df: DataFrame, keys: Sequence[str], strata: Sequence[str], share: str, salt: str,
+         out: str, buckets_log2: int = DEFAULT_BUCKETS_LOG2,
+         tiebreak: Sequence[str] = ()) -> DataFrame:
+    """Add ``out``: true for exactly floor(share * n) random rows of each stratum.
 
-    The order is (salted hash, key, tiebreak columns), so the ranks are
+    The order is (salted hash, key, tiebreak columns), so the choice is
     deterministic whenever those columns tell rows apart; rows equal in all of
-    them are interchangeable. NULL strata form one stratum, as in a window
-    partition.
+    them are interchangeable. NULL strata form one stratum.
     """
     h = salted_hash(salt, *keys)
-    drawn = df.withColumns({"_h": h, "_b": F.shiftright(h, HASH_BITS - buckets_log2)})
+    drawn = df.withColumns({"_h": h, "_b": F.shiftright(h, HASH_BITS - buckets_log2), "_all": F.lit(0)})
+    strata = [*strata, "_all"]
     sk = [f"_s{i}" for i in range(len(strata))]
     counts = (drawn.groupBy(*[F.col(s).alias(k) for s, k in zip(strata, sk)], "_b")
               .agg(F.count(F.lit(1)).alias("_cnt")))
-    per_stratum = Window.partitionBy(*sk)
-    offsets = counts.select(
-        *sk, F.col("_b").alias("_ob"),
-        F.coalesce(F.sum("_cnt").over(per_stratum.orderBy("_b").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-        F.sum("_cnt").over(per_stratum).alias(size_col),
-    )
-    cond = [F.col(s).eqNullSafe(F.col(k)) for s, k in zip(strata, sk)] + [F.col("_b") == F.col("_ob")]
-    joined = drawn.join(offsets, cond)
+    whole = Window.partitionBy(*sk)
+    upto = F.sum("_cnt").over(whole.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0))
+    quota = exact_floor_share(share, F.sum("_cnt").over(whole))
+    # The bucket that holds the last chosen row, and how many are chosen from it.
+    cuts = (counts.select(*sk, F.col("_b").alias("_cut"), (quota - upto + F.col("_cnt")).alias("_need"),
+                          (upto >= quota).alias("_reached"))
+            .where("_reached").groupBy(*sk).agg(F.min("_cut").alias("_cut"),
+                                                F.min_by("_need", "_cut").alias("_need")))
+    cond = [F.col(s).eqNullSafe(F.col(k)) for s, k in zip(strata, sk)]
+    # One row per stratum: a few tiers, arms or products by the campaign's design.
+    placed = drawn.join(F.broadcast(cuts), cond) 
     within = Window.partitionBy(*strata, "_b").orderBy("_h", *keys, *tiebreak)
-    return (joined.withColumn(rank_col, F.col("_off") + F.row_number().over(within))
-            .drop("_h", "_b", "_ob", "_off", *sk))
+    sure = placed.where(F.col("_b") != F.col("_cut")).withColumn(out, F.col("_b") < F.col("_cut"))
+    edge = (placed.where(F.col("_b") == F.col("_cut"))
+            .withColumn(out, F.row_number().over(within) <= F.col("_need")))
+    return sure.unionByName(edge).drop("_h", "_b", "_all", "_cut", "_need", *sk)
 
 
 def stratified_holdout(df: DataFrame, keys: Sequence[str], strata: Sequence[str], fraction: str,
                        salt: str, out: str = "control_group",
                        tiebreak: Sequence[str] = ()) -> DataFrame:
     """Mark exactly floor(fraction * n) rows of each stratum of n rows with 'Y'."""
-    ranked = exact_rank(df, keys, strata, salt, tiebreak=tiebreak)
-    quota = exact_floor_share(fraction, F.col("_size"))
-    return (ranked.withColumn(out, F.when(F.col("_rank") <= quota, "Y").otherwise("N"))
-            .drop("_rank", "_size"))
+    drawn = draw(df, keys, strata, fraction, salt, "_in", tiebreak=tiebreak)
+    return drawn.withColumn(out, F.when(F.col("_in"), "Y").otherwise("N")).drop("_in")
 
 
 def split_arms(df: DataFrame, keys: Sequence[str], strata: Sequence[str], share: str, salt: str,
@@ -73,10 +73,8 @@ def split_arms(df: DataFrame, keys: Sequence[str], strata: Sequence[str], share:
                tiebreak: Sequence[str] = ()) -> DataFrame:
     """Exactly floor(share * n) rows per stratum get ``first_arm``; the rest get
     ``rest`` (a label or a rule such as a partner segment)."""
-    ranked = exact_rank(df, keys, strata, salt, tiebreak=tiebreak)
-    quota = exact_floor_share(share, F.col("_size"))
-    return (ranked.withColumn(out, F.when(F.col("_rank") <= quota, F.lit(first_arm)).otherwise(rest))
-            .drop("_rank", "_size"))
+    drawn = draw(df, keys, strata, share, salt, "_in", tiebreak=tiebreak)
+    return drawn.withColumn(out, F.when(F.col("_in"), F.lit(first_arm)).otherwise(rest)).drop("_in")
 
 
 def nested_split(df: DataFrame, keys: Sequence[str], strata: Sequence[str],
@@ -92,21 +90,14 @@ def nested_split(df: DataFrame, keys: Sequence[str], strata: Sequence[str],
     exactly floor(second_share * m).
     """
     first, second, third = arms
-    r1 = exact_rank(df, keys, strata, salt, "_r1", "_n1")
-    r1 = r1.withColumn("_in1", F.col("_r1") <= exact_floor_share(share, F.col("_n1")))
+    one = draw(df, keys, strata, share, salt, "_in1")
     if rank_within_parent:
-        rest = r1.where(~F.col("_in1"))
-        r2 = exact_rank(rest, keys, strata, second_salt, "_r2", "_n2")
-        r2 = r2.withColumn(out, F.when(F.col("_r2") <= exact_floor_share(second_share, F.col("_n2")),
-                                       second).otherwise(third))
-        top = r1.where(F.col("_in1")).withColumn(out, F.lit(first))
-        cols = [c for c in df.columns] + [out]
-        return top.select(*cols).unionByName(r2.select(*cols))
-    r2 = exact_rank(r1, keys, strata, second_salt, "_r2", "_n2")
-    arm = (F.when(F.col("_in1"), first)
-           .when(F.col("_r2") <= exact_floor_share(second_share, F.col("_n2")), second)
-           .otherwise(third))
-    return r2.withColumn(out, arm).drop("_r1", "_n1", "_in1", "_r2", "_n2")
+        rest = draw(one.where(~F.col("_in1")), keys, strata, second_share, second_salt, "_in2")
+        two = rest.unionByName(one.where(F.col("_in1")).withColumn("_in2", F.lit(False)))
+    else:
+        two = draw(one, keys, strata, second_share, second_salt, "_in2")
+    arm = F.when(F.col("_in1"), first).when(F.col("_in2"), second).otherwise(third)
+    return two.withColumn(out, arm).drop("_in1", "_in2")
 
 
 def hash_holdout(key: str | Column, percent: int = 10) -> Column:
@@ -166,11 +157,16 @@ def spend_and_get_seeds(audience: DataFrame, groups: Sequence[str], keys: Sequen
         F.struct(F.lit(4).alias("scenario"), F.when(is_treat, F.col("_s4")).alias("_row")),
     ))).where(F.col("_row").isNotNull()).select("scenario", "_row.*")
 
+    # The second row by position: another row with the first one's key, if there is one.
     firsts = per_group.where(is_treat).select(*gk, "_first")
     cond = [F.col(g).eqNullSafe(F.col(k)) for g, k in zip(groups, gk)]
-    after_first = (audience.where(F.col(control) == "N").join(firsts, cond)
-                   .where(h2 > F.col("_first")).drop("_first", *gk))
-    second = _pick(after_first, groups, h2).withColumn("scenario", F.lit(2))
+    is_first = h2 == F.col("_first")
+    second = (audience.where(F.col(control) == "N").join(F.broadcast(firsts), cond).groupBy(*gk)
+              .agg(F.count_if(is_first).alias("_same"),
+                   F.max_by(row, F.when(is_first, F.xxhash64(*cols))).alias("_copy"),
+                   F.min_by(row, F.when(~is_first, h2)).alias("_next"))
+              .select(F.when(F.col("_same") > 1, F.col("_copy")).otherwise(F.col("_next")).alias("_row"))
+              .where(F.col("_row").isNotNull()).select(F.lit(2).alias("scenario"), "_row.*"))
 
     seeds = picked.unionByName(second.select("scenario", *cols))
     sc = F.col("scenario")
