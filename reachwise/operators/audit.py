@@ -26,28 +26,20 @@ def frequency(df: DataFrame, cols: Sequence[str], within: Sequence[str] = ()) ->
         (F.col("rows") / F.sum("rows").over(parent)).cast("double").alias("share"))
 
 
-def crosstab(df: DataFrame, row: str, column: str, count_name: str = "rows") -> DataFrame:
-    """Dense two-way counts: every pair of non-NULL levels, zero cells included.
+def crosstab(df: DataFrame, *columns: str, count_name: str = "rows") -> DataFrame:
+    """Dense counts: every combination of the columns' non-NULL levels, zero cells included.
 
-    ``pivot`` finds the column levels itself (Spark caps them at
-    ``spark.sql.pivotMaxValues``, so the width is checked), fills a wide row
-    per row level, and ``unpivot`` turns it back into one row per cell with
-    missing cells as 0. Rows with a NULL in either column are not counted.
+    Each column's levels are found on their own, so a level that occurs only
+    beside a NULL has its cells too. Rows with a NULL in any column are not
+    counted. One aggregate finds the levels and one the counts.
     """
-    rows = df.where(F.col(row).isNotNull() & F.col(column).isNotNull())
-    # Levels are pivoted by their hex code, so levels that differ only in case
-    # ('Y' and 'y') become distinct column names.
-    coded = rows.select(row, F.hex(F.col(column).cast("string")).alias("_level"))
-    wide = coded.groupBy(row).pivot("_level").agg(F.count(F.lit(1)))
-    levels = [c for c in wide.columns if c != row]
-    if not levels:
-        return rows.select(row, F.col(column).cast("string").alias(column),
-                           F.lit(0).cast("long").alias(count_name)).limit(0)
-    long = wide.unpivot([row], [F.col(f"`{c}`").alias(f"h{c}") for c in levels], "_level",
-                        count_name)
-    return long.select(
-        row, F.unhex(F.substring(F.col("_level"), 2, 1 << 20)).cast("string").alias(column),
-        F.coalesce(F.col(count_name), F.lit(0)).cast("long").alias(count_name))
+    levels = df.agg(*[F.sort_array(F.collect_set(c)).alias(c) for c in columns])
+    for c in columns:
+        levels = levels.withColumn(c, F.explode(c))
+    complete = df.dropna(subset=list(columns))
+    counts = complete.groupBy(*columns).agg(F.count(F.lit(1)).alias(count_name))
+    return levels.join(counts, list(columns), "left").select(
+        *columns, F.coalesce(count_name, F.lit(0)).cast("long").alias(count_name))
 
 
 def fixed_crosstab(df: DataFrame, row: str, row_levels: Sequence[str], column: str,
@@ -106,10 +98,27 @@ def profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return one.select(F.inline(F.array(*cells)))
 
 
-def audience_checks(audience: DataFrame, waterfall: DataFrame, seeds: DataFrame, *,
+def _seed_gaps(seeds: DataFrame, real: DataFrame, groups: Sequence[str], control: str,
+               expected: Sequence[tuple[str, str, str | None, int]]) -> DataFrame:
+    """``detail``: differences between expected and actual seeds, summed over flag patterns."""
+    patterns = sorted({e[:3] for e in expected}, key=str)
+    per_group = real.groupBy(*groups).agg(*[F.count_if(F.col(control) == c).alias(f"_{c}") for c in "NY"])
+    wanted, found = [], []
+    for i, (flag, activated, qualified) in enumerate(patterns):
+        needs = [e[3] for e in expected if e[:3] == (flag, activated, qualified)]
+        wanted.append(sum((F.count_if(F.col(f"_{flag}") >= n) for n in needs), F.lit(0)).alias(f"n{i}"))
+        match = (F.col(control) == flag) & (F.col("offer_activated") == activated)
+        if qualified is not None:
+            match = match & (F.col("spend_qualified") == qualified)
+        found.append((-F.count_if(match)).alias(f"n{i}"))
+    both = per_group.agg(*wanted).unionByName(seeds.agg(*found))
+    return both.agg(sum((F.abs(F.sum(f"n{i}")) for i in range(len(patterns))), F.lit(0)).alias("detail"))
+
+
+def audience_checks(audience: DataFrame, waterfall: DataFrame, *,
                     keys: Sequence[str], stratum: str, fraction: str,
                     required: Sequence[str], seed_groups: Sequence[str],
-                    expected_seeds: Sequence[tuple[int, str, int]],
+                    expected_seeds: Sequence[tuple[str, str, str | None, int]],
                     target: str | None = "target", step: int = 100, cap: int = 6000,
                     control: str = "control_group", seed_prefix: str = "TEST_") -> DataFrame:
     """The manual checks of a built audience, one row per check.
@@ -118,9 +127,10 @@ def audience_checks(audience: DataFrame, waterfall: DataFrame, seeds: DataFrame,
     accounts minus its total; unassigned: real rows with a NULL in any
     ``required`` column; target_range: real targets that are not a multiple
     of ``step`` or exceed ``cap``; control_share: strata whose control count
-    is not floor(fraction * n); seed_coverage: scenarios that produced no seed
-    although some group allowed one (``expected_seeds`` lists, per scenario,
-    whether it draws from treatment or any rows and how many a group needs).
+    is not floor(fraction * n); seed_coverage: seeds missing from the audience or
+    too many (``expected_seeds`` lists, per scenario, the seed's control flag,
+    activated and qualified flags and how many rows with that control flag a
+    group needs to have one).
     ``detail`` counts offending rows (the difference for the waterfall);
     ``passed`` is true when it is 0. Every check is one small aggregate.
     """
@@ -143,21 +153,8 @@ def audience_checks(audience: DataFrame, waterfall: DataFrame, seeds: DataFrame,
                                        F.count_if(F.col(control) == "Y").alias("y"))
              .agg(F.count_if(F.col("y") != exact_floor_share(fraction, F.col("n"))).alias("detail")))
     checks.append(("control_share", share))
-    groups = real.groupBy(*seed_groups).agg(F.count_if(F.col(control) == "N").alias("treatment"),
-                                            F.count(F.lit(1)).alias("any"))
-    marks = None
-    for scenario, kind, need in expected_seeds:
-        part = groups.select(F.lit(f"a{scenario}").alias("k"), (F.col(kind) >= need).alias("v"))
-        marks = part if marks is None else marks.unionByName(part)
-    produced = seeds.select(F.concat(F.lit("s"), F.col("scenario").cast("string")).alias("k"),
-                            F.lit(True).alias("v"))
-    marks = marks.unionByName(produced)
-    names = [f"{p}{s}" for s, _, _ in expected_seeds for p in ("a", "s")]
-    seen = marks.agg(*[F.coalesce(F.max(F.when(F.col("k") == k, F.col("v"))), F.lit(False)).alias(k)
-                       for k in names])
-    gaps = sum((F.when(F.col(f"a{s}") & ~F.col(f"s{s}"), 1).otherwise(0) for s, _, _ in expected_seeds),
-               F.lit(0))
-    checks.append(("seed_coverage", seen.select(gaps.alias("detail"))))
+    checks.append(("seed_coverage", _seed_gaps(audience.where(is_seed), real, seed_groups, control,
+                                               expected_seeds)))
     out = None
     for name, df in checks:
         row = df.select(F.lit(name).alias("check"),

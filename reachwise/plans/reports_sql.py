@@ -159,9 +159,9 @@ FROM account_profile GROUP BY product, product_variant
 """
 
 CROSSTAB_SQL = """
-WITH r AS (SELECT * FROM account_profile WHERE product IS NOT NULL AND marketable IS NOT NULL),
-p AS (SELECT DISTINCT product FROM r), m AS (SELECT DISTINCT marketable FROM r),
-c AS (SELECT product, marketable, count(*) AS n FROM r GROUP BY ALL)
+WITH p AS (SELECT DISTINCT product FROM account_profile WHERE product IS NOT NULL),
+m AS (SELECT DISTINCT marketable FROM account_profile WHERE marketable IS NOT NULL),
+c AS (SELECT product, marketable, count(*) AS n FROM account_profile GROUP BY ALL)
 SELECT p.product, m.marketable, CAST(coalesce(c.n, 0) AS BIGINT) AS rows
 FROM p, m LEFT JOIN c ON c.product = p.product AND c.marketable = m.marketable
 """

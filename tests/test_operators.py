@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reachwise import presets as P
+from reachwise.plans import checks
 from reachwise.operators import audit, eligibility as elig, engagement as eng
 from reachwise.operators import experiments as exp, offers, onboarding as ob, spend
 from reachwise.plans import audiences, onboarding as onboarding_plan
@@ -137,18 +138,25 @@ def test_holdout_quota_per_stratum(spark):
     assert got == {"b": 1, "c": 1, None: 2}  # floor(0.1 * 29) is 2 in decimal
 
 
-def test_exact_rank_matches_plain_window_with_a_hot_stratum(spark):
+def test_draw_matches_plain_window_with_a_hot_stratum(spark):
     from pyspark.sql import Window
 
-    rows = [(f"k{i}", "hot" if i % 3 else f"s{i % 7}") for i in range(3000)]
+    rows = [(f"k{i}", "hot" if i % 3 else None if i % 7 == 0 else f"s{i % 7}") for i in range(3000)]
     df = spark.createDataFrame(rows, "account_id string, tier string").repartition(7)
-    ranked = exp.exact_rank(df, ["account_id"], ["tier"], "salt-x", buckets_log2=4)
-    plain = df.withColumn("_h", exp.salted_hash("salt-x", "account_id")).withColumn(
-        "_want", F.row_number().over(Window.partitionBy("tier").orderBy("_h", "account_id")))
-    joined = ranked.join(plain, ["account_id", "tier"])
-    assert joined.where(F.col("_rank") != F.col("_want")).count() == 0
-    again = exp.exact_rank(df.repartition(3), ["account_id"], ["tier"], "salt-x")
-    assert again.join(ranked, ["account_id", "tier", "_rank"]).count() == 3000
+    plain = df.withColumn("_h", exp.salted_hash("salt-x", "account_id")).withColumns({
+        "_rank": F.row_number().over(Window.partitionBy("tier").orderBy("_h", "account_id")),
+        "_n": F.count("*").over(Window.partitionBy("tier"))})
+    for share, bits in (("0.1", 4), ("0.5", 10), ("0", 10), ("1", 2)):
+        want = {r.account_id for r in plain.where(F.col("_rank") <= F.floor(F.lit(float(share)) * F.col("_n"))).collect()}
+        got = exp.draw(df, ["account_id"], ["tier"], share, "salt-x", "chosen", buckets_log2=bits).collect()
+        assert len(got) == 3000 and {r.account_id for r in got if r.chosen} == want
+
+
+def test_second_seed_exists_when_two_rows_share_a_key(spark):
+    df = spark.createDataFrame([("c1", "t", "N", 100), ("c1", "t", "N", 200), ("c2", "u", "N", 100)],
+                               "customer_id string, tier string, control_group string, target int")
+    seeds = exp.spend_and_get_seeds(df, ["tier"], ["customer_id"], ("a", "b", "c"))
+    assert [r.tier for r in seeds.where("scenario = 2").collect()] == ["t"]
 
 
 def test_salts_are_independent_and_nested_split_shares(spark):
@@ -248,7 +256,7 @@ def test_totals_count_refunds_and_merchant_channel(spark):
     txns = make(spark, "card_txns", [txn(1, 1, "2023-09-01", amount="10.00"),
                                      txn(2, 1, "2023-09-02", amount="-4.00"),
                                      txn(2, 1, "2023-09-02", amount="-4.00")])
-    act = ob.txn_activity(txns, P.ONBOARDING).first()
+    act = ob.txn_totals(txns).first()
     assert (act.sch_amount, act.sch_count, act.rf_amount, act.rf_count) == (D("6.00"), 2, None, None)
 
 
@@ -260,6 +268,32 @@ def test_duplicates_and_dense_crosstab(spark):
                                "product string, marketable string")
     got = sorted(tuple(r) for r in audit.crosstab(ct, "product", "marketable").collect())
     assert got == [("A", "Y", 1), ("A", "y", 1), ("B", "Y", 1), ("B", "y", 0)]
+    lone = spark.createDataFrame([("A", "Y", 1), ("B", None, 2), (None, "N", 1)], "a string, b string, c int")
+    cells = {tuple(r) for r in audit.crosstab(lone, "a", "b", "c").collect()}
+    assert len(cells) == 8 and [c for c in cells if c[3]] == [("A", "Y", 1, 1)]
+
+
+def test_audience_checks_report_a_broken_audience(spark):
+    columns = "customer_id string, tier string, target int, control_group string, offer_activated string, spend_qualified string"
+    real = [(f"c{i}", "t", 100, "Y" if i == 0 else "N", "", "") for i in range(10)]
+    seeds = [("TEST_1", "t", 100, "N", "Y", "N"), ("TEST_2", "t", 100, "Y", "N", "N"), ("TEST_3", "t", 100, "N", "Y", "Y"),
+             ("TEST_4", "t", 100, "N", "N", "Y"), ("TEST_5", "t", 100, "N", "N", "N")]
+    waterfall = spark.createDataFrame([("passed", 10, 10)], "step string, accounts long, total long")
+
+    def failed(rows, steps=waterfall):
+        found = audit.audience_checks(
+            spark.createDataFrame(rows, columns), steps, keys=["customer_id"], stratum="tier", fraction="0.1",
+            required=["tier"], seed_groups=["tier"], expected_seeds=checks.SPEND_AND_GET_SEEDS)
+        return {r.check for r in found.collect() if not r.passed}
+
+    assert failed(real + seeds) == set()
+    assert failed(real) == failed(real + seeds[:4]) == {"seed_coverage"}
+    assert "duplicate_keys" in failed([*real, real[3], *seeds])
+    assert "unassigned" in failed([("c0", None, 100, "Y", "", ""), *real[1:], *seeds])
+    assert "target_range" in failed([("c0", "t", 150, "Y", "", ""), *real[1:], *seeds])
+    assert "control_share" in failed([("c0", "t", 100, "N", "", ""), *real[1:], *seeds])
+    short = spark.createDataFrame([("passed", 9, 10)], "step string, accounts long, total long")
+    assert failed(real + seeds, short) == {"waterfall_sum"}
 
 
 def test_options_null_excludes_and_excluded_types(spark):
@@ -277,7 +311,7 @@ def test_options_null_excludes_and_excluded_types(spark):
 def test_options_positive_only_and_separate_feeds(spark):
     txns = make(spark, "card_txns", [txn(1, 1, "2023-09-01", amount="10.00"),
                                      txn(2, 1, "2023-09-02", amount="-4.00")])
-    act = ob.txn_activity(txns, P.ONBOARDING, positive_only=True).first()
+    act = ob.txn_totals(txns, positive_only=True).first()
     assert (act.sch_amount, act.sch_count) == (D("6.00"), 1)
     ts = dt.datetime(2023, 9, 1, 8, 0)
     wallets = make(spark, "wallet_enrolments", [
