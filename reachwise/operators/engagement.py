@@ -229,7 +229,8 @@ def campaign_report(attributes: DataFrame, contacts: DataFrame, preset: ReportPr
         engaged = engaged.withColumn("spend_qualified", F.lit(preset.force_spend_qualified))
     labels = offer_labels(attributes, preset.campaign_ids, preset.labels).select(
         F.col("segment").alias("_label_segment"), "threshold_name")
-    labelled = engaged.join(labels, F.col("segment") == F.col("_label_segment"), "left")
+    # One row per segment and offer of the campaigns, so its size is set by their design.
+    labelled = engaged.join(F.broadcast(labels), F.col("segment") == F.col("_label_segment"), "left")
     cols = ["customer_id", "event_date", "stage", "campaign_id", "campaign_name"]
     if selection is not None:
         launch = chosen.select(F.col("campaign_id").alias("_l_id"),

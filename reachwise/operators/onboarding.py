@@ -56,36 +56,41 @@ def normalize_merchant(cohort: DataFrame, preset: OnboardingPreset) -> DataFrame
     })
 
 
-def txn_activity(txns: DataFrame, preset: OnboardingPreset, positive_only: bool = False) -> DataFrame:
-    """Per account: use flags, first dates and totals of transactions.
-
-    Redelivered copies are removed by a shuffle on the uniform txn_id, then
-    one aggregate per account runs with partial merging inside each task, so
-    an account holding a large share of rows never gathers in one task. The
-    cohort is applied afterwards by a left join of one row per account; a
-    join of raw transactions to the cohort would shuffle them by account and
-    put a hot account's rows in a single task. Counts include refunds and
-    reversals unless ``positive_only``.
+def txn_activity(txns: DataFrame, preset: OnboardingPreset) -> DataFrame:
+    """Per account: use flags and first dates of transactions.
+
+    Redelivered copies change neither, so they stay. One aggregate per account
+    runs with partial merging inside each task, so an account holding a large
+    share of rows never gathers in one task. The cohort is applied afterwards
+    by a left join of one row per account; a join of raw transactions to the
+    cohort would put a hot account's rows in a single task.
     """
-    rows = distinct_transactions(txns)
     t = F.col("txn_type")
-    sch, rf = t == "SCH", t == "RF"
-    counted = F.col("amount") > 0 if positive_only else F.lit(True)
-    return rows.groupBy("account_id").agg(
+    sch, rf, payment = t == "SCH", t == "RF", t == "PAYMENT"
+    used = sorted({*preset.card_use_types, "SCH", "RF", "PAYMENT"})
+    return txns.where(t.isin(used)).groupBy("account_id").agg(
         F.max(t.isin(list(preset.card_use_types))).alias("_card_used"),
         F.max(sch).alias("_sch"),
-        F.max(t == "PAYMENT").alias("_paid"),
+        F.max(payment).alias("_paid"),
         F.min(F.when(sch, F.col("txn_date"))).alias("sch_date"),
         F.min(F.when(rf, F.col("txn_date"))).alias("rf_date"),
-        F.min(F.when(t == "PAYMENT", F.col("txn_date"))).alias("repay_date"),
-        F.sum(F.when(sch, F.col("amount"))).cast(MONEY).alias("sch_amount"),
-        F.count_if(sch & counted).alias("_sch_n"),
-        F.sum(F.when(rf, F.col("amount"))).cast(MONEY).alias("rf_amount"),
-        F.count_if(rf & counted).alias("_rf_n"),
-    ).withColumns({
-        "sch_count": F.when(F.col("_sch_n") > 0, F.col("_sch_n")).cast("long"),
-        "rf_count": F.when(F.col("_rf_n") > 0, F.col("_rf_n")).cast("long"),
-    })
+        F.min(F.when(payment, F.col("txn_date"))).alias("repay_date"))
+
+
+def txn_totals(txns: DataFrame, positive_only: bool = False) -> DataFrame:
+    """Per account: net amount and number of scheme purchases and RF transactions.
+
+    Only these two types are shuffled by ``txn_id`` to remove copies. Counts
+    include refunds and reversals unless ``positive_only``.
+    """
+    t = F.col("txn_type")
+    counted = F.col("amount") > 0 if positive_only else F.lit(True)
+    aggs = []
+    for name, kind in (("sch", t == "SCH"), ("rf", t == "RF")):
+        number = F.count_if(kind & counted)
+        aggs += [F.sum(F.when(kind, F.col("amount"))).cast(MONEY).alias(f"{name}_amount"),
+                 F.when(number > 0, number).cast("long").alias(f"{name}_count")]
+    return distinct_transactions(txns.where(t.isin("SCH", "RF"))).groupBy("account_id").agg(*aggs)
 
 
 def wallet_activity(wallets: DataFrame, preset: OnboardingPreset, merge_feeds: bool = True) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachwise import presets as P
-from reachwise.functions.columns import MONEY
+from reachwise.functions.columns import MONEY, first_true
 from reachwise.operators import eligibility as elig
 from reachwise.operators import experiments as exp
 from reachwise.operators import offers, spend
@@ -75,18 +75,18 @@ def build_seasonal_capped(tiered: DataFrame) -> DataFrame:
 
 
 def _campaign_columns(product_col: str, campaigns: dict[str, P.CampaignMeta]) -> dict:
-    any_meta = next(iter(campaigns.values()))
-    cid = None
-    for product, meta in campaigns.items():
-        cond = F.col(product_col) == product
-        cid = F.when(cond, F.lit(meta.campaign_id)) if cid is None else cid.when(cond, meta.campaign_id)
     for meta in campaigns.values():
         exp.validate_dates(meta)
+
+    def of_product(field: str):
+        return first_true([(F.col(product_col) == product, F.lit(getattr(meta, field)))
+                           for product, meta in campaigns.items()])
+
     return {
-        "campaign_id": cid.cast("long"),
-        "expiry_date": F.lit(any_meta.expiry).cast("date"),
-        "campaign_start": F.lit(any_meta.start).cast("date"),
-        "campaign_end": F.lit(any_meta.end).cast("date"),
+        "campaign_id": of_product("campaign_id").cast("long"),
+        "expiry_date": of_product("expiry").cast("date"),
+        "campaign_start": of_product("start").cast("date"),
+        "campaign_end": of_product("end").cast("date"),
     }
 
 
@@ -362,8 +362,13 @@ def enrich_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_spend_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Positive scheme spend per account, month, region and online flag."""
-    enriched = spend.enrich_transactions(Tables(spark, root).card_txns, P.TRAVEL_SPEND_WINDOW,
+    """Positive scheme spend per account, month, region and online flag.
+
+    Copies of a transaction are equal, so it is filtered before they are removed.
+    """
+    counted = ((F.col("txn_type") == "SCH") & (F.col("amount") > 0)
+               & F.col("business_unit").isin(list(P.TRAVEL_SPEND_UNITS)))
+    enriched = spend.enrich_transactions(Tables(spark, root).card_txns.where(counted), P.TRAVEL_SPEND_WINDOW,
                                          P.TRAVEL_QUARTERS)
     return spend.monthly_spend_summary(enriched, P.TRAVEL_SPEND_UNITS)
 

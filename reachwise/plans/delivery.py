@@ -7,6 +7,7 @@ so what a caller reads is what downstream systems will read.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import hashlib
 import os
@@ -16,24 +17,34 @@ from pyspark.sql import DataFrame, SparkSession
 from reachwise import presets as P
 from reachwise.operators import eligibility as elig
 from reachwise.plans import audiences, checks, onboarding, reports
+from reachwise.session import materialize
 from reachwise.sources import loaders, sinks
 from reachwise.sources.tables import Tables, table_path
 
 EXPORT_DATE = dt.date(2024, 2, 1)
 
 
-def _campaign_run(spark: SparkSession, audience: DataFrame, waterfall: DataFrame, checks_of,
-                  t: Tables, name: str) -> DataFrame:
-    """Replace the audience table, then its waterfall and check tables.
+#: Failed checks that are reported but do not stop a release: two score rows of one account
+#: repeat its key, which the audience keeps.
+REPORTED_ONLY = ("duplicate_keys",)
 
-    The waterfall and checks are written beside the audience (``<name>_waterfall``,
-    ``<name>_checks``) so each run leaves the counts that are signed off before sending;
-    the checks read the stored audience, not a recomputation.
+
+def _campaign_run(audience: DataFrame, waterfall: DataFrame, checks_of, t: Tables,
+                  name: str) -> DataFrame:
+    """Check an audience, then replace its table.
+
+    The waterfall counts and the checks are stored beside the audience
+    (``<name>_waterfall``, ``<name>_checks``), so each run leaves the counts
+    that are signed off before sending. If a check fails, the earlier audience
+    stays in place.
     """
-    stored = sinks.publish(audience, name)
+    built = materialize(audience)
     sinks.publish(waterfall, f"{name}_waterfall")
-    sinks.publish(checks_of(t, stored), f"{name}_checks")
-    return stored
+    checked = sinks.publish(checks_of(t, built), f"{name}_checks")
+    failed = [r.check for r in checked.collect() if not r.passed and r.check not in REPORTED_ONLY]
+    if failed:
+        raise RuntimeError(f"{name} fails {', '.join(failed)}; the earlier table is kept")
+    return sinks.publish(built, name)
 
 
 def seasonal_audience(spark: SparkSession, root: str) -> DataFrame:
@@ -42,7 +53,7 @@ def seasonal_audience(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     wf = elig.waterfall_report(audiences.seasonal_population(t, with_card=False),
                                P.SEASONAL.rules)
-    return _campaign_run(spark, audiences.build_seasonal_audience(t), wf, checks.seasonal_checks_of,
+    return _campaign_run(audiences.build_seasonal_audience(t), wf, checks.seasonal_checks_of,
                          t, "seasonal_audience")
 
 
@@ -51,7 +62,7 @@ def travel_audience(spark: SparkSession, root: str) -> DataFrame:
     checks and the consent reach of its treatment rows."""
     t = Tables(spark, root)
     wf = elig.waterfall_report(audiences.travel_population(t), P.TRAVEL.rules)
-    stored = _campaign_run(spark, audiences.build_travel_audience(t), wf, checks.travel_checks_of,
+    stored = _campaign_run(audiences.build_travel_audience(t), wf, checks.travel_checks_of,
                            t, "travel_audience")
     sinks.publish(checks.consent_reach_of(t, stored), "travel_audience_consent_reach")
     return stored
@@ -62,7 +73,7 @@ def rate_audience(spark: SparkSession, root: str) -> DataFrame:
     waterfall and checks."""
     t = Tables(spark, root)
     wf = elig.waterfall_report(audiences.rate_population(t), P.RATE.rules)
-    return _campaign_run(spark, audiences.build_rate_audience(t), wf, checks.rate_checks_of,
+    return _campaign_run(audiences.build_rate_audience(t), wf, checks.rate_checks_of,
                          t, "rate_audience")
 
 
@@ -71,14 +82,21 @@ def publish_audience(spark: SparkSession, root: str) -> DataFrame:
     return sinks.publish_table(audiences.seasonal_audience_rows(spark, root), "seasonal_audience")
 
 
-def onboarding_status(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild the onboarding status table for the preset's as-of date."""
-    return sinks.publish(onboarding.onboarding_status_rows(spark, root), "onboarding_status")
+def onboarding_on(as_of: dt.date | None) -> P.OnboardingPreset:
+    """The onboarding preset for a run date, by default the preset's own."""
+    return dataclasses.replace(P.ONBOARDING, as_of=as_of) if as_of else P.ONBOARDING
 
 
-def onboarding_milestones(spark: SparkSession, root: str) -> DataFrame:
+def onboarding_status(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Rebuild the onboarding status table as of a run date."""
+    return sinks.publish(onboarding.onboarding_status_rows(spark, root, onboarding_on(as_of)),
+                         "onboarding_status")
+
+
+def onboarding_milestones(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Rebuild the milestone table from the status rows of the same run."""
-    return sinks.publish(onboarding.onboarding_milestones_rows(spark, root), "onboarding_milestones")
+    return sinks.publish(onboarding.onboarding_milestones_rows(spark, root, onboarding_on(as_of)),
+                         "onboarding_milestones")
 
 
 def onboarding_funnel(spark: SparkSession, root: str) -> DataFrame:
@@ -103,14 +121,17 @@ def rate_report(spark: SparkSession, root: str) -> DataFrame:
 
 def export_dated_csv(spark: SparkSession, root: str, out_root: str | None = None,
                      run_date: dt.date = EXPORT_DATE,
-                     only: tuple[str, ...] | None = None) -> DataFrame:
+                     only: tuple[str, ...] | None = None,
+                     as_of: dt.date | None = None) -> DataFrame:
     """Export the onboarding status and milestone tables as dated CSV folders.
 
+    ``as_of`` is the date that the tables describe, ``run_date`` names the folders.
+
     ``only`` re-sends a subset of the tables (for example one table for a past
     date) without touching the other tables' folders.
     """
     out_root = out_root or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "exports")
-    inp = onboarding.OnboardingInputs(Tables(spark, root), shared=True)
+    inp = onboarding.OnboardingInputs(Tables(spark, root), onboarding_on(as_of), shared=True)
     status = onboarding.build_status(inp)
     tables = {
         "onboarding_status": status.drop("in_programme"),

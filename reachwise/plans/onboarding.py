@@ -42,8 +42,7 @@ class OnboardingInputs:
 
     def totals(self) -> DataFrame:
         return self.cohort.select("account_id").join(
-            self.txn.select("account_id", "sch_amount", "sch_count", "rf_amount", "rf_count"),
-            "account_id", "left")
+            ob.txn_totals(self.t.card_txns), "account_id", "left")
 
 
 STATUS_COLUMNS = (
@@ -134,14 +133,16 @@ def activity_totals(spark: SparkSession, root: str) -> DataFrame:
     return OnboardingInputs(Tables(spark, root)).totals()
 
 
-def onboarding_status_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The status table as built, not yet published."""
-    return build_status(OnboardingInputs(Tables(spark, root))).drop("in_programme")
+def onboarding_status_rows(spark: SparkSession, root: str,
+                           preset: P.OnboardingPreset = P.ONBOARDING) -> DataFrame:
+    """The status table as built for the preset's date, not yet published."""
+    return build_status(OnboardingInputs(Tables(spark, root), preset)).drop("in_programme")
 
 
-def onboarding_milestones_rows(spark: SparkSession, root: str) -> DataFrame:
+def onboarding_milestones_rows(spark: SparkSession, root: str,
+                               preset: P.OnboardingPreset = P.ONBOARDING) -> DataFrame:
     """The milestone report as built from the status rows, not yet published."""
-    inp = OnboardingInputs(Tables(spark, root), shared=True)
+    inp = OnboardingInputs(Tables(spark, root), preset, shared=True)
     return build_milestones(build_status(inp), inp)
 
 
