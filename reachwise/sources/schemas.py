@@ -86,6 +86,10 @@ CAMPAIGN_ATTRIBUTES = _struct(
     ("offer_qualified", S),
 )
 
+FOLLOWUP_TXNS = T.StructType([f for f in CARD_TXNS.fields if f.name in (
+    "txn_id", "account_id", "txn_date", "posted_at", "txn_type", "amount", "business_unit",
+    "international")])
+
 TABLES: dict[str, T.StructType] = {
     "account_profile": ACCOUNT_PROFILE,
     "card_accounts": CARD_ACCOUNTS,
@@ -99,4 +103,5 @@ TABLES: dict[str, T.StructType] = {
     "message_events": MESSAGE_EVENTS,
     "contact_history": CONTACT_HISTORY,
     "campaign_attributes": CAMPAIGN_ATTRIBUTES,
+    "followup_txns": FOLLOWUP_TXNS,
 }
