@@ -99,6 +99,9 @@ def with_copies(r: Regions) -> tuple[Regions, np.ndarray]:
     Also tells which of them share their anchor with a different region.
     """
     r = chosen(r, np.lexsort((r["start"], r["check"], r["doc"], r["region"], r["gram"])))
+    fields = ("start", "doc", "check", "gram", "region")
+    again = np.logical_and.reduce([r[f][1:] == r[f][:-1] for f in fields])  # of a row that is there twice
+    r = chosen(r, np.append(True, ~again)[: len(r["gram"])])
     new_gram = np.diff(r["gram"], prepend=~r["gram"][:1]) != 0
     new = new_gram | (np.diff(r["region"], prepend=~r["region"][:1]) != 0)
     group = np.cumsum(new_gram) - 1
