@@ -152,4 +152,4 @@ def mix_documents(spark: SparkSession, root: str) -> DataFrame:
     first = F.element_at(F.col("positions"), 1)
     return mixed.select(
         "doc.doc_id", "size", "source_size", "target", "taken", F.when(F.size("positions") > 0, first).alias("first_position")
-    ).orderBy(F.col("first_position").asc_nulls_last())
+    ).orderBy(F.col("first_position").asc_nulls_last(), "doc_id")
