@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from reachwise.functions.columns import HASH_BITS, exact_floor_share, hash_bucket_100, salted_hash
 from reachwise.presets import CampaignMeta
+from reachwise.session import materialize
 
 DEFAULT_BUCKETS_LOG2 = 10
 
@@ -34,10 +35,12 @@ def draw(df: DataFrame, keys: Sequence[str], strata: Sequence[str], share: str,
 
     The order is (salted hash, key, tiebreak columns), so the choice is
     deterministic whenever those columns tell rows apart; rows equal in all of
-    them are interchangeable. NULL strata form one stratum.
+    them are interchangeable. NULL strata form one stratum. The rows are read
+    three times (counts, the ranked bucket, the others), so they are
+    checkpointed first; else each further draw would triple the work before it.
     """
     h = salted_hash(salt, *keys)
-    drawn = df.withColumns({"_h": h, "_b": F.shiftright(h, HASH_BITS - buckets_log2), "_all": F.lit(0)})
+    drawn = materialize(df).withColumns({"_h": h, "_b": F.shiftright(h, HASH_BITS - buckets_log2), "_all": F.lit(0)})
     strata = [*strata, "_all"]
     sk = [f"_s{i}" for i in range(len(strata))]
     counts = (drawn.groupBy(*[F.col(s).alias(k) for s, k in zip(strata, sk)], "_b")
