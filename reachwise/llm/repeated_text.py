@@ -172,8 +172,10 @@ def deduplicate(docs: DataFrame) -> DataFrame:
         yield spread(found)
 
     def spread(found: list[Regions]) -> pd.DataFrame:
+        """Copies need no more comparison, so they go by document: a common anchor gathers few rows."""
         r = with_copies(joined(found))[0]
-        return dealt(r, r["gram"] % np.uint64(parts))
+        by_anchor = (r["gram"] % np.uint64(parts)).astype(np.int64)
+        return dealt(r, np.where(r["copy"], home(r["doc"], r["check"], parts), by_anchor))
 
     def judge(frame: pd.DataFrame) -> pd.DataFrame:
         """Repeated regions, and those that may be repeated in part, by document."""

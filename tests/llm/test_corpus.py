@@ -6,6 +6,7 @@ import collections
 import random
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -78,7 +79,9 @@ def test_suffixes_are_sorted():
         assert [strings[i] for i in sort_suffixes(strings)] == sorted(strings)
 
 
-def test_repeated_text_matches_brute_force(spark, rows, empty):
+@pytest.mark.parametrize("part_bytes", [24_000_000, 9_000])
+def test_repeated_text_matches_brute_force(spark, rows, empty, monkeypatch, part_bytes):
+    monkeypatch.setattr(repeated_text, "PART_BYTES", part_bytes)
     shared = prose(50, 60)
     more = [(100 + n, prose(60 + n, 30 * (n % 3)) + shared[n : 250 + 7 * n] + prose(80 + n, 20), None, None, 0, "") for n in range(15)]
     table = [*rows, *more, rows[10]]
