@@ -120,6 +120,26 @@ def activity_flags(cohort: DataFrame, txn_act: DataFrame, wallet_act: DataFrame)
     }).drop("_wallet", "_card_used", "_sch", "_paid")
 
 
+DATED_FLAGS = ("wallet", "card_used", "scheme_purchase", "statement_paid")
+
+
+def flags_known_from(txns: DataFrame, wallets: DataFrame, preset: OnboardingPreset) -> DataFrame:
+    """Per account: the first day on which each activity flag was known (``<flag>_from``).
+
+    Transactions are known from their posting, wallets from their enrolment; a
+    wallet without a date counts from the start of the programme.
+    """
+    t, posted = F.col("txn_type"), F.to_date("posted_at")
+    kinds = {"card_used": preset.card_use_types, "scheme_purchase": ("SCH",), "statement_paid": ("PAYMENT",)}
+    used = sorted({k for types in kinds.values() for k in types})
+    first_posted = txns.where(t.isin(used)).groupBy("account_id").agg(
+        *[F.min(F.when(t.isin(list(types)), posted)).alias(f"{name}_from") for name, types in kinds.items()])
+    listed = wallets.where((F.col("active") == "Y") & F.col("wallet_type").isin(list(preset.wallet_types)))
+    enrolled = listed.groupBy("account_id").agg(
+        F.min(F.coalesce(F.to_date("enrolled_at"), F.lit(preset.start))).alias("wallet_from"))
+    return first_posted.join(enrolled, "account_id", "full")
+
+
 def _one_if(cond: Column) -> Column:
     return F.when(cond, 1).otherwise(0)
 

@@ -11,8 +11,10 @@ import dataclasses
 import datetime as dt
 import hashlib
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reachwise import presets as P
 from reachwise.operators import eligibility as elig
@@ -22,6 +24,7 @@ from reachwise.sources import loaders, sinks
 from reachwise.sources.tables import Tables, table_path
 
 EXPORT_DATE = dt.date(2024, 2, 1)
+MISSED_DATES = (dt.date(2023, 12, 29), dt.date(2023, 12, 30), dt.date(2023, 12, 31))
 
 
 #: Failed checks that are reported but do not stop a release: two score rows of one account
@@ -119,6 +122,24 @@ def rate_report(spark: SparkSession, root: str) -> DataFrame:
     return sinks.publish(reports.rate_report_rows(spark, root), "rate_report")
 
 
+def exports_root(spark: SparkSession) -> str:
+    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "exports")
+
+
+def onboarding_backfill(spark: SparkSession, root: str, out_root: str | None = None,
+                        run_dates: Sequence[dt.date] = MISSED_DATES) -> DataFrame:
+    """Export the onboarding status of missed run dates, each as it stood on its day.
+
+    Writes one dated CSV folder per run date and returns the rows of all of
+    them. Other dates' folders and the current status table stay as they are.
+    """
+    history = materialize(onboarding.build_status_history(Tables(spark, root), run_dates))
+    for run_date in run_dates:
+        of_day = history.where(F.col("run_date") == F.lit(run_date)).drop("run_date")
+        sinks.export_dated_csv(spark, {"onboarding_status": of_day}, out_root or exports_root(spark), run_date)
+    return history
+
+
 def export_dated_csv(spark: SparkSession, root: str, out_root: str | None = None,
                      run_date: dt.date = EXPORT_DATE,
                      only: tuple[str, ...] | None = None,
@@ -130,7 +151,7 @@ def export_dated_csv(spark: SparkSession, root: str, out_root: str | None = None
     ``only`` re-sends a subset of the tables (for example one table for a past
     date) without touching the other tables' folders.
     """
-    out_root = out_root or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "exports")
+    out_root = out_root or exports_root(spark)
     inp = onboarding.OnboardingInputs(Tables(spark, root), onboarding_on(as_of), shared=True)
     status = onboarding.build_status(inp)
     tables = {

@@ -7,10 +7,14 @@ two are one plan when built together.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachwise import presets as P
+from reachwise.functions.columns import yes_no
 from reachwise.operators import engagement as eng
 from reachwise.operators import experiments as exp
 from reachwise.operators import onboarding as ob
@@ -56,18 +60,43 @@ STATUS_COLUMNS = (
 
 def build_status(inp: OnboardingInputs) -> DataFrame:
     """Checklist per cohort account with consent flags and a stable control group."""
-    flagged = ob.normalize_merchant(inp.flags(), inp.preset)
-    consent = inp.t.account_profile.select(
+    return _with_consent(inp.flags(), inp.t, inp.preset).select(*STATUS_COLUMNS, "in_programme")
+
+
+def _with_consent(flags: DataFrame, t: Tables, preset: P.OnboardingPreset) -> DataFrame:
+    consent = t.account_profile.select(
         "account_id", "statement_pref", "cem_optout",
         F.when(F.col("onboarding_marketable") == "Y", "Y").otherwise("N").alias("marketable"),
         F.when(F.col("serviceable") == "Y", "Y").otherwise("N").alias("serviceable"))
-    joined = flagged.join(consent, "account_id", "left")
+    joined = ob.normalize_merchant(flags, preset).join(consent, "account_id", "left")
     return joined.withColumns({
         "marketable": F.coalesce(F.col("marketable"), F.lit("N")),
         "serviceable": F.coalesce(F.col("serviceable"), F.lit("N")),
         "tasks_done": ob.task_score(),
-        "control_group": exp.hash_holdout("account_id", inp.preset.holdout_percent),
-    }).select(*STATUS_COLUMNS, "in_programme")
+        "control_group": exp.hash_holdout("account_id", preset.holdout_percent),
+    })
+
+
+def build_status_history(t: Tables, run_dates: Sequence[dt.date],
+                         preset: P.OnboardingPreset = P.ONBOARDING) -> DataFrame:
+    """The checklist as it stood on each run date, one row per date and account.
+
+    A flag holds from the day its first event was known, so every table is read
+    once however many dates are asked for. Columns without a history have
+    their present values.
+    """
+    days = F.explode(F.array(*[F.lit(d) for d in sorted(set(run_dates))]))
+    run_date = F.col("run_date")
+    activated = (F.col("card_activated") == "Y") & (
+        F.col("activation_date").isNull() | (F.col("activation_date") <= run_date))
+    cohort = (ob.onboarding_cohort(t.card_accounts, preset).withColumn("run_date", days)
+              .where(F.col("open_date") <= run_date)
+              .withColumns({"days_on_book": F.datediff(run_date, F.col("open_date")),
+                            "card_activated": yes_no(activated)}))
+    known = ob.flags_known_from(t.card_txns, t.wallet_enrolments, preset)
+    flags = cohort.join(known, "account_id", "left").withColumns(
+        {name: yes_no(F.col(f"{name}_from") <= run_date) for name in ob.DATED_FLAGS})
+    return _with_consent(flags, t, preset).select("run_date", *STATUS_COLUMNS)
 
 
 MILESTONE_COLUMNS = (
