@@ -141,6 +141,14 @@ def stage_events(contacts: DataFrame, email_stages: Sequence[tuple[str, str]],
                     "control_group", "stage", F.to_date("_at").alias("event_date")))
 
 
+def contacted_customers(contacts: DataFrame, email_stages: Sequence[tuple[str, str]],
+                        sms_stages: Sequence[tuple[str, str]]) -> DataFrame:
+    """Customers with at least one stage event, told from the wide records without unpivoting."""
+    dated = lambda stages: F.coalesce(*[F.col(column) for column, _ in stages]).isNotNull()
+    return contacts.where(((F.col("channel") == "EMAIL") & dated(email_stages))
+                          | ((F.col("channel") == "SMS") & dated(sms_stages))).select("customer_id").distinct()
+
+
 def select_contacts(contacts: DataFrame, strategy: str, program: str,
                     send_window: tuple[dt.date, dt.date] | None) -> DataFrame:
     """Contacts of one strategy and programme, optionally by send date.
@@ -176,7 +184,7 @@ ATTRIBUTE_COLUMNS = (
 
 
 def attribute_engagement(attributes: DataFrame, events: DataFrame, campaign_ids: Sequence[int],
-                         pattern: str = "TEST%") -> DataFrame:
+                         pattern: str = "TEST%", contacted: DataFrame | None = None) -> DataFrame:
     """Audience rows with their in-window events, plus silent control rows.
 
     An audience row keeps each event that falls inside its own campaign
@@ -191,6 +199,9 @@ def attribute_engagement(attributes: DataFrame, events: DataFrame, campaign_ids:
     an anti join against the distinct customers with events (a partial
     aggregate, never a gathered group) for the silent controls; together
     they equal a left join filtered to in-window events or silent controls.
+
+    ``contacted`` holds the customers with events where the caller has them
+    already; by default they are taken from the events.
     """
     attrs = drop_test_rows(attributes.where(F.col("campaign_id").isin(list(campaign_ids))),
                            pattern=pattern).drop("campaign_id")
@@ -199,7 +210,7 @@ def attribute_engagement(attributes: DataFrame, events: DataFrame, campaign_ids:
         "event_date")
     in_window = F.col("event_date").between(F.col("campaign_start"), F.col("campaign_end"))
     matched = ev.join(attrs, "customer_id").where(in_window)
-    with_events = ev.select("customer_id").distinct()
+    with_events = ev.select("customer_id").distinct() if contacted is None else contacted
     silent = (attrs.where(F.col("control_group") == "Y")
               .join(with_events, "customer_id", "left_anti")
               .withColumns({
@@ -224,7 +235,8 @@ def campaign_report(attributes: DataFrame, contacts: DataFrame, preset: ReportPr
     else:
         contacts = select_contacts(contacts, preset.strategy, preset.program, preset.send_window)
     events = stage_events(contacts, email_stages, sms_stages, preset.stage_overrides)
-    engaged = attribute_engagement(attributes, events, preset.campaign_ids)
+    engaged = attribute_engagement(attributes, events, preset.campaign_ids,
+                                   contacted=contacted_customers(contacts, email_stages, sms_stages))
     if preset.force_spend_qualified is not None:
         engaged = engaged.withColumn("spend_qualified", F.lit(preset.force_spend_qualified))
     labels = offer_labels(attributes, preset.campaign_ids, preset.labels).select(

@@ -96,10 +96,15 @@ def onboarding_status(spark: SparkSession, root: str, as_of: dt.date | None = No
                          "onboarding_status")
 
 
-def onboarding_milestones(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
-    """Rebuild the milestone table from the status rows of the same run."""
-    return sinks.publish(onboarding.onboarding_milestones_rows(spark, root, onboarding_on(as_of)),
-                         "onboarding_milestones")
+def onboarding_milestones(spark: SparkSession, root: str, as_of: dt.date | None = None,
+                          status: DataFrame | None = None) -> DataFrame:
+    """Rebuild the milestone table from the status rows of the same run.
+
+    Pass what :func:`onboarding_status` returned for that date as ``status`` to
+    read the stored rows; without it they are built again.
+    """
+    rows = onboarding.onboarding_milestones_rows(spark, root, onboarding_on(as_of), status)
+    return sinks.publish(rows, "onboarding_milestones")
 
 
 def onboarding_funnel(spark: SparkSession, root: str) -> DataFrame:

@@ -169,10 +169,14 @@ def onboarding_status_rows(spark: SparkSession, root: str,
 
 
 def onboarding_milestones_rows(spark: SparkSession, root: str,
-                               preset: P.OnboardingPreset = P.ONBOARDING) -> DataFrame:
-    """The milestone report as built from the status rows, not yet published."""
-    inp = OnboardingInputs(Tables(spark, root), preset, shared=True)
-    return build_milestones(build_status(inp), inp)
+                               preset: P.OnboardingPreset = P.ONBOARDING,
+                               status: DataFrame | None = None) -> DataFrame:
+    """The milestone report from the status rows (built if not given), not yet published."""
+    inp = OnboardingInputs(Tables(spark, root), preset, shared=status is None)
+    if status is None:
+        return build_milestones(build_status(inp), inp)
+    in_programme = yes_no(F.col("days_on_book") <= preset.programme_days)
+    return build_milestones(status.withColumn("in_programme", in_programme), inp)
 
 
 def onboarding_funnel_rows(spark: SparkSession, root: str) -> DataFrame:

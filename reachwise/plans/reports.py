@@ -48,7 +48,9 @@ def attribute_engagement(spark: SparkSession, root: str) -> DataFrame:
     pre = P.SEASONAL_REPORT
     contacts = eng.select_contacts(t.contact_history, pre.strategy, pre.program, pre.send_window)
     events = eng.stage_events(contacts, P.EMAIL_STAGES, P.SMS_STAGES)
-    engaged = eng.attribute_engagement(t.campaign_attributes, events, pre.campaign_ids)
+    contacted = eng.contacted_customers(contacts, P.EMAIL_STAGES, P.SMS_STAGES)
+    engaged = eng.attribute_engagement(t.campaign_attributes, events, pre.campaign_ids,
+                                       contacted=contacted)
     return engaged.select("customer_id", "campaign_id", "stage", "event_date", "segment",
                           "control_group", "campaign_start", "campaign_end", "days_to_action")
 

@@ -13,13 +13,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Read from the session (``spark.checkpoint.dir``, or a directory set on the
     context). Jobs that must write intermediate or stream state put it under
-    this folder, never under a machine-local temporary folder.
+    this folder, never under a machine-local temporary folder. Where none is set,
+    as in local runs, it lies under the warehouse, which is shared storage too.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("no checkpoint folder configured: set spark.checkpoint.dir")
+        root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
     return root
 
 
@@ -29,15 +30,14 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint when one is configured.
+    """Cut the lineage of ``df`` with a reliable checkpoint.
 
     Used where one result feeds several later branches (an audience feeds its
     seeds and its union): the rows are written once to the shared checkpoint
     folder, the branches read them back, and a lost executor re-reads them
-    instead of recomputing the whole upstream plan. Without a configured
-    checkpoint folder the DataFrame is returned unchanged (still correct,
-    because every draw is a pure function of its key).
+    instead of recomputing the whole upstream plan.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir() is None:
-        return df
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint(eager=True)

@@ -77,3 +77,12 @@ def test_propensity_reads_the_two_quarters_once_per_copy(spark):
     got = {r.account_id: (float(r.earlier), float(r.later)) for r in propensity.two_quarters(accounts, txns, day).collect()}
     assert got == {"a": (90, 1600), "b": (0, 0)}
     assert propensity.class_shares(propensity.two_quarters(accounts.limit(0), txns, day)) == [[0.25] * 4] * 5
+
+
+def test_milestones_from_stored_status_rows(spark):
+    root, preset = os.path.join(data_dir(), "odd"), delivery.onboarding_on(dt.date(2023, 12, 31))
+    status = onboarding.onboarding_status_rows(spark, root, preset)
+    read = onboarding.onboarding_milestones_rows(spark, root, preset, status)
+    built = onboarding.onboarding_milestones_rows(spark, root, preset)
+    assert read.schema == built.schema and read.count() == built.count() > 0
+    assert read.exceptAll(built).count() == 0

@@ -115,3 +115,10 @@ def test_every_job_plan_stays_in_the_jvm(spark, name, fn):
     plan = plan_text(fn(spark, os.path.join(data_dir(), "sf0.001")))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     assert single_partition_ok(plan) or name in BOUNDED_SINGLE_PARTITION
+
+
+@pytest.mark.parametrize("build", [reports.seasonal_report_rows, reports.travel_report_rows,
+                                   reports.rate_report_rows])
+def test_reports_unpivot_contacts_once(spark, build):
+    plan = plan_text(build(spark, os.path.join(data_dir(), "sf0.001")))
+    assert plan.count("Generate inline") == 1
