@@ -156,10 +156,12 @@ def search(
             if len(frame):
                 yield frame.assign(keys=list(fitted.keys(np.stack(frame["embedding"].to_numpy()))))
 
-    indexed = cut_lineage(rows.mapInPandas(index, "vec_id long, embedding array<double>, is_query boolean, keys array<long>"))
-    along = lambda k: (
-        indexed.withColumn("key", F.col("keys")[k]).drop("keys").repartitionByRange("key", "vec_id").sortWithinPartitions("key", "vec_id")
-    )
+    def along(df: DataFrame, k: int) -> DataFrame:
+        keyed = df.withColumn("key", F.col("keys")[k])
+        return keyed.repartitionByRange("key", "vec_id").sortWithinPartitions("key", "vec_id").drop("key")
+
+    keyed = rows.mapInPandas(index, "vec_id long, embedding array<double>, is_query boolean, keys array<long>")
+    indexed = cut_lineage(along(keyed, 0))  # kept in the order of the first curve, which every later pass reads
 
     def neighbours(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for ids, asked, batch in blocks(frames, 2 * window):
@@ -169,7 +171,7 @@ def search(
                 if len(here):
                     yield nearest(batch[here], ids[here], batch[around], ids[around], most)
 
-    found = functools.reduce(DataFrame.union, (along(k).mapInPandas(neighbours, FOUND) for k in range(curves)))
+    found = functools.reduce(DataFrame.union, ((along(indexed, k) if k else indexed).drop("keys").mapInPandas(neighbours, FOUND) for k in range(curves)))
     full = F.when(F.count("*") == most, F.max("score")).otherwise(float("inf"))
     limits = ranked(found.distinct(), most).groupBy(F.col("query_id").alias("vec_id")).agg(full.alias("limit"))
     asked = indexed.where("is_query").join(limits, "vec_id", "left").select("vec_id", "embedding", F.coalesce("limit", F.lit(float("inf"))))
@@ -177,7 +179,7 @@ def search(
     parts, queries = [], asked.toLocalIterator()
     while chunk := list(itertools.islice(queries, QUERIES)):
         arrays = tuple(np.array(column) for column in zip(*chunk, strict=True))
-        parts.append(along(0).mapInPandas(_completion(spark.sparkContext.broadcast(arrays), most), FOUND))
+        parts.append(indexed.drop("keys").mapInPandas(_completion(spark.sparkContext.broadcast(arrays), most), FOUND))
     if not parts:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     return ranked(functools.reduce(DataFrame.union, parts), most).select("query_id", "rank", "vec_id", "score")
