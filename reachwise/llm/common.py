@@ -1,4 +1,4 @@
-"""Helpers shared by the text operators: lineage cuts, nested input rows, text batches."""
+"""Helpers shared by the text operators: nested input rows and text batches."""
 
 from __future__ import annotations
 
@@ -9,19 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` in the cluster's shared checkpoint folder.
-
-    The folder is the session's ``spark.checkpoint.dir``. Where none is set (local runs), one
-    under the warehouse is used, which is shared storage too.
-    """
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        warehouse = df.sparkSession.conf.get("spark.sql.warehouse.dir")
-        context.setCheckpointDir(f"{warehouse.rstrip('/')}/_checkpoints")
-    return df.checkpoint(eager=True)
-
-
 def nested(docs: DataFrame, **columns: Column) -> DataFrame:
     """The input row as one struct ``doc`` beside computed columns, so that no names clash."""
     return docs.select(F.struct("*").alias("doc"), *(c.alias(name) for name, c in columns.items()))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachwise.llm.common import cut_lineage
+from reachwise.session import materialize
 
 
 def _star(neighbours: DataFrame, larger: bool) -> DataFrame:
@@ -28,11 +28,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     graph. A node with very many links is only ever aggregated, not gathered.
     """
     ordered = links.where("node != other").select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
-    edges, state = cut_lineage(ordered.distinct()), None
+    edges, state = materialize(ordered.distinct()), None
     while True:
         both = edges.union(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
         large = _star(both, larger=True)
-        edges = cut_lineage(_star(large, larger=False))
+        edges = materialize(_star(large, larger=False))
         before, state = state, edges.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
         if state == before:
             break

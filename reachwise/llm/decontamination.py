@@ -16,7 +16,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachwise.llm.common import cut_lineage, slices
+from reachwise.llm.common import slices
+from reachwise.session import materialize
 
 WINDOW = 13
 SHINGLE = 3
@@ -142,7 +143,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         if not windows and number:
             break
         if number:
-            rows = cut_lineage(rows)  # so that one block at a time is in memory
+            rows = materialize(rows)  # so that one block at a time is in memory
         index = prefix_index(windows, rarity(docs, windows)) if windows else {}
         rows = rows.mapInArrow(_marker(docs.sparkSession.sparkContext.broadcast(index)), rows.schema)
         number += 1

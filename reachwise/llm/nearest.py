@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reachwise.llm.common import cut_lineage
+from reachwise.session import materialize
 
 FOUND = "query_id long, vec_id long, score double"
 #: Projected dimensions of a curve and bits of each; a key fits a positive long.
@@ -161,7 +161,7 @@ def search(
         return keyed.repartitionByRange("key", "vec_id").sortWithinPartitions("key", "vec_id").drop("key")
 
     keyed = rows.mapInPandas(index, "vec_id long, embedding array<double>, is_query boolean, keys array<long>")
-    indexed = cut_lineage(along(keyed, 0))  # kept in the order of the first curve, which every later pass reads
+    indexed = materialize(along(keyed, 0))  # kept in the order of the first curve, which every later pass reads
 
     def neighbours(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for ids, asked, batch in blocks(frames, 2 * window):
@@ -175,7 +175,7 @@ def search(
     full = F.when(F.count("*") == most, F.max("score")).otherwise(float("inf"))
     limits = ranked(found.distinct(), most).groupBy(F.col("query_id").alias("vec_id")).agg(full.alias("limit"))
     asked = indexed.where("is_query").join(limits, "vec_id", "left").select("vec_id", "embedding", F.coalesce("limit", F.lit(float("inf"))))
-    asked = cut_lineage(asked)
+    asked = materialize(asked)
     parts, queries = [], asked.toLocalIterator()
     while chunk := list(itertools.islice(queries, QUERIES)):
         arrays = tuple(np.array(column) for column in zip(*chunk, strict=True))

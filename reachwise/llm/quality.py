@@ -11,8 +11,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachwise.llm.common import cut_lineage, map_texts
+from reachwise.llm.common import map_texts
 from reachwise.llm.language import fold
+from reachwise.session import materialize
 
 _BYTES = np.arange(256)
 _CLASSES = np.stack(
@@ -117,7 +118,7 @@ def describe(docs: DataFrame) -> DataFrame:
 
 def score_documents(spark: SparkSession, root: str, threshold: float = 0.3) -> DataFrame:
     """Quality of every document, learned from the labelled ones of four of five folds."""
-    described = cut_lineage(describe(spark.read.parquet(f"{root}/documents.parquet")))
+    described = materialize(describe(spark.read.parquet(f"{root}/documents.parquet")))
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
     held_out = fold(F.col("doc_id"), 5) == 0
     model = fit(described.where(~held_out).join(labels, "doc_id"))

@@ -17,8 +17,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachwise.llm.common import cut_lineage, map_texts
+from reachwise.llm.common import map_texts
 from reachwise.llm.components import connected_components
+from reachwise.session import materialize
 
 SHINGLE = 3
 DISTANCE = 3
@@ -77,7 +78,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, distance: int = DISTAN
     if not 0 <= distance <= 3:
         raise ValueError("the index finds fingerprints that differ in at most 3 bits")
     signed = lambda texts: ((int(np.uint64(fingerprint(t, size)).astype(np.int64)),) for t in texts)
-    prints = cut_lineage(map_texts(docs, "print long", signed))
+    prints = materialize(map_texts(docs, "print long", signed))
     distinct = prints.where("doc_id is not null").groupBy("print").agg(F.min("doc_id").alias("first_id"))
     mask = lambda c: F.lit(int.from_bytes(bytes(255 * (k in c) for k in range(BYTES)), "little", signed=True)).cast("long")
     keys = F.array(*(F.struct(F.lit(n).alias("choice"), F.col("print").bitwiseAND(mask(c)).alias("bytes")) for n, c in enumerate(CHOICES)))
