@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Assign every document its shard and its slot there."""
-    return sharding.sharded(docs)
+    """Assign every document its shard and its slot there; slots keep the training order."""
+    return sharding.sharded(docs, order=sharding.written_order())
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

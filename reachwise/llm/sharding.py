@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reachwise.llm.common import nested, unnested
@@ -52,7 +52,9 @@ def cut(sizes: np.ndarray, shards: int) -> np.ndarray:
     return np.searchsorted(cuts, np.arange(len(sizes)), side="right") - 1
 
 
-def shard(docs: DataFrame, shards: int = 40, cells: int = 65536) -> DataFrame:
+def shard(
+    docs: DataFrame, shards: int = 40, cells: int = 65536, order: tuple[Column, Column] | None = None
+) -> DataFrame:
     """Put documents into ``shards`` shards of nearly equal bytes, equal texts together.
 
     Texts are ordered by hash and gathered into ``cells`` runs of that order, the atoms of the
@@ -60,18 +62,24 @@ def shard(docs: DataFrame, shards: int = 40, cells: int = 65536) -> DataFrame:
     ``cells`` at a thousand or more times ``shards``. Returns ``doc`` (the input row), ``size``
     (UTF-8 bytes plus 16), ``text_crc32``, ``shard`` and ``slot`` (gapless from 0 in a shard).
 
+    Slots follow a hash of the ids, or ``order``: the run that a document is in, and its place in
+    that run. Runs are numbered side by side, so none should hold most of a large table.
+
     A null text counts as an empty one. Repeated rows are placed each time. With fewer groups
     than shards some shards stay empty; an empty table gives an empty result.
     """
     spark, text = docs.sparkSession, F.coalesce(F.col("text"), F.lit(""))
+    hashed = F.xxhash64(F.col("doc_id"))
+    run, place = order or (F.pmod(hashed, F.lit(SLICES)).cast("int"), hashed)
     rows = nested(
         docs,
         size=F.octet_length(text).cast("long") + 16,
         text_crc32=F.crc32(text),
         cell=F.pmod(F.xxhash64(text), F.lit(cells)).cast("int"),
-        order=F.xxhash64(F.col("doc_id")),
+        slice=run,
+        order=place,
         id=F.col("doc_id"),
-    ).withColumn("slice", F.pmod("order", F.lit(SLICES)).cast("int"))
+    )
     counted = rows.groupBy("cell", "slice").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
     totals = np.zeros(cells, np.int64)
     for cell, size in counted.groupBy("cell").agg(F.sum("size")).collect():
@@ -87,17 +95,25 @@ def shard(docs: DataFrame, shards: int = 40, cells: int = 65536) -> DataFrame:
         .select("shard", "slice", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("offset"))
     )
     within = F.row_number().over(Window.partitionBy("shard", "slice").orderBy("order", "id", "cell"))
+    if order is None:
+        offsets = F.broadcast(offsets)  # at most shards x SLICES rows
     return (
         rows.join(places, "cell")
         .withColumn("within", within)
-        .join(F.broadcast(offsets), ["shard", "slice"])  # at most shards x SLICES rows
+        .join(offsets, ["shard", "slice"])
         .select("doc", "size", "text_crc32", "shard", (F.col("offset") + F.col("within") - 1).alias("slot"))
     )
 
 
-def sharded(docs: DataFrame, shards: int = 40) -> DataFrame:
+def sharded(docs: DataFrame, shards: int = 40, order: tuple[Column, Column] | None = None) -> DataFrame:
     """The documents with their ``shard`` and ``slot``."""
-    return unnested(shard(docs, shards), "shard", "slot")
+    return unnested(shard(docs, shards, order=order), "shard", "slot")
+
+
+def written_order() -> tuple[Column, Column]:
+    """The order in which a sorted table was written, for documents just read from its Parquet files."""
+    name = F.col("_metadata.file_name")
+    return F.regexp_extract(name, r"^part-(\d+)", 1).cast("int"), F.struct(name, F.col("_metadata.row_index"))
 
 
 def shard_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from reachwise.llm import mixing, repeated_text, sharding, simhash
 from reachwise.llm.suffix_order import sort_suffixes
 from tests.llm.conftest import prose
@@ -71,6 +72,28 @@ def test_shards_keep_equal_texts_and_number_rows(docs, empty, rows):
     assert sharding.sharded(empty).count() == 0
 
 
+def test_shards_keep_the_training_order(spark, tmp_path):
+    texts = [(n, prose(n, 30), "ab"[n % 2]) for n in range(300)]
+    mixed = mixing.mix(spark.createDataFrame(texts, "doc_id long, text string, source string")).localCheckpoint()
+    uses = mixed.select("doc.doc_id", F.explode("positions").alias("position")).collect()
+    positions = collections.defaultdict(list)
+    for r in sorted(uses, key=lambda r: r.position):
+        positions[r.doc_id].append(r.position)
+    assert max(map(len, positions.values())) > 1
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several files, as from a large table
+    mixing.training_order(mixed).write.option("maxRecordsPerFile", 20).parquet(f"{tmp_path}/mixed")
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    placed = corpus_pipeline.shard(spark, spark.read.parquet(f"{tmp_path}/mixed"), "").collect()
+    assert len(placed) == len(uses)
+    slots, reached = collections.defaultdict(list), collections.defaultdict(float)
+    for r in sorted(placed, key=lambda r: (r.shard, r.slot)):
+        slots[r.shard].append(r.slot)
+        position = positions[r.doc_id].pop(0)
+        assert position >= reached[r.shard]
+        reached[r.shard] = position
+    assert all(s == list(range(len(s))) for s in slots.values())
+
+
 def test_suffixes_are_sorted():
     rng = random.Random(1)
     for _ in range(100):
