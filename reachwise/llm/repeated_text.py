@@ -5,7 +5,8 @@ equal strings have the same anchor at the same place. A document is thus cut int
 per anchor, that hold all strings with that anchor. A region that equals an earlier one is
 repeated as a whole. Regions that share an anchor but differ elsewhere may share a part: the
 text after and before their anchors is suffix-sorted, and strings are equal where both sides
-agree far enough.
+agree far enough. An anchor with very many different regions, such as a common phrase, would
+gather them all in one task. Its strings are dealt out singly instead, by a hash of all their bytes.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,10 @@ LENGTH, GRAM = 100, 32
 #: Text bytes that one task looks at together.
 PART_BYTES = 24_000_000
 PIECE = 1 << 20
+#: An anchor is common if this many different regions have it in a sample of one in so many texts.
+COMMON, SAMPLED = 32, 512
+#: Regions whose strings are dealt out at a time.
+SINGLED = 4096
 #: A region: its anchor's and its own hash, the document's key (id and a checksum), the first
 #: string's start, the anchor's distance from there, the number of strings, and whether all of
 #: them are known to be repeated.
@@ -109,6 +115,34 @@ def with_copies(r: Regions) -> tuple[Regions, np.ndarray]:
     return r, np.bincount(group, weights=new)[group] > 1 if len(group) else new
 
 
+def single_strings(r: Regions, texts: dict[tuple[int, int], np.ndarray]) -> Regions:
+    """Each string as a region of its own, known by 128 bits of hash of its bytes."""
+    count, hashes = r["count"].astype(np.int64), bytearray()
+    for doc, check, start, n in zip(*(r[f].tolist() for f in ("doc", "check", "start", "count")), strict=True):
+        text = texts[doc, check][start : start + n + LENGTH - 1].tobytes()
+        for at in range(n):
+            hashes += xxhash.xxh3_128_digest(text[at : at + LENGTH])
+    gram, region = np.frombuffer(hashes, np.uint64).reshape(-1, 2).T
+    out = chosen(r, np.repeat(np.arange(len(count)), count))
+    step = np.arange(len(gram)) - np.repeat(np.cumsum(count) - count, count)
+    return joined([out | {"gram": gram, "region": region, "start": out["start"] + step, "anchor": out["anchor"] - step, "count": np.ones(len(gram))}])
+
+
+def common_anchors(docs: DataFrame) -> np.ndarray:
+    """Anchors that very many different regions share, judged by a sample of the texts."""
+
+    def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for (text,) in _rows(frames, ("text",)):
+            raw = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
+            for at in range(0, len(raw) - LENGTH + 1, PIECE):
+                r = regions(raw[at : at + PIECE + LENGTH - 1])
+                yield pd.DataFrame({f: r[f].view(np.int64) for f in ("gram", "region")}).drop_duplicates()
+
+    sample = docs.select("text").where("text is not null").sample(1 / SAMPLED, seed=1)
+    found = sample.mapInPandas(find, "gram long, region long").distinct().groupBy("gram").count()
+    return np.array([r.gram for r in found.where(F.col("count") >= COMMON).select("gram").collect()], np.int64).view(np.uint64)
+
+
 def repeated_strings(texts: list[bytes], r: Regions) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(regions, starts) of the strings that occur earlier in another region.
 
@@ -155,25 +189,35 @@ def deduplicate(docs: DataFrame) -> DataFrame:
     total = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = total // PART_BYTES + 1
     place = (F.pmod("doc", F.lit(parts)) + F.col("check") % parts) % parts
+    common = common_anchors(docs)
 
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Regions by anchor, with copies among the texts at hand already marked."""
-        found, size = [], 0
+        found, raws, size = [], {}, 0
         for doc, check, text in _rows(frames, ("doc", "check", "text")):
             raw = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
+            if len(common):
+                raws[doc, check] = raw
             for at in range(0, len(raw) - LENGTH + 1, PIECE):
                 r = regions(raw[at : at + PIECE + LENGTH - 1])
                 one = np.ones(len(r["gram"]), np.int64)
                 found.append(r | {"start": r["start"] + at, "doc": one * doc, "check": one * check, "copy": one == 0})
             size += len(raw)
             if size > PART_BYTES // 3:
-                yield spread(found)
-                found, size = [], 0
-        yield spread(found)
+                yield from spread(found, raws)
+                found, raws, size = [], {}, 0
+        yield from spread(found, raws)
 
-    def spread(found: list[Regions]) -> pd.DataFrame:
-        """Copies need no more comparison, so they go by document: a common anchor gathers few rows."""
+    def spread(found: list[Regions], raws: dict[tuple[int, int], np.ndarray]) -> Iterator[pd.DataFrame]:
+        """Copies need no more comparison, so they go by document; strings of common anchors go singly."""
         r = with_copies(joined(found))[0]
+        single = np.isin(r["gram"], common) & ~r["copy"]
+        yield by_need(chosen(r, ~single))
+        for some in np.split(np.flatnonzero(single), range(SINGLED, np.count_nonzero(single), SINGLED)):
+            if len(some):
+                yield by_need(with_copies(single_strings(chosen(r, some), raws))[0])
+
+    def by_need(r: Regions) -> pd.DataFrame:
         by_anchor = (r["gram"] % np.uint64(parts)).astype(np.int64)
         return dealt(r, np.where(r["copy"], home(r["doc"], r["check"], parts), by_anchor))
 

@@ -109,6 +109,30 @@ def test_repeated_text_matches_brute_force(spark, rows, empty, monkeypatch, part
     more = [(100 + n, prose(60 + n, 30 * (n % 3)) + shared[n : 250 + 7 * n] + prose(80 + n, 20), None, None, 0, "") for n in range(15)]
     table = [*rows, *more, rows[10]]
     got = {r.doc_id: r for r in repeated_text.deduplicate(spark.createDataFrame(table, "doc_id long, text string, l string, s string, size int, doc string").repartition(4)).collect()}
+    assert_first_kept(got, table)
+    assert repeated_text.deduplicate(empty).count() == 0
+
+
+def test_common_phrase_is_compared_in_small_groups(spark, monkeypatch):
+    compare = repeated_text.repeated_strings
+
+    def few(texts, regions):
+        assert np.unique(regions["gram"], return_counts=True)[1].max(initial=0) < 32
+        return compare(texts, regions)
+
+    monkeypatch.setattr(repeated_text, "repeated_strings", few)
+    monkeypatch.setattr(repeated_text, "SAMPLED", 1, raising=False)
+    monkeypatch.setattr(repeated_text, "SINGLED", 50, raising=False)
+    phrase = prose(50, 60)[:90]
+    table = [(n, prose(100 + n, 40) + phrase + prose(500 + n % 150, 9)[: 5 + n % 40] + prose(900 + n, 40)) for n in range(300)]
+    table.append(table[7])
+    got = repeated_text.deduplicate(spark.createDataFrame(table, "doc_id long, text string").repartition(4)).collect()
+    assert len(got) == len(table) and sum(len(r.starts) for r in got) > 100
+    assert_first_kept({r.doc_id: r for r in got}, table)
+
+
+def assert_first_kept(got: dict, table: list[tuple]) -> None:
+    """Compare with a search of every 100-byte string among all earlier ones."""
     seen = set()
     for doc_id, text in sorted({(r[0], r[1] or "") for r in table}):
         raw = text.encode()
@@ -125,7 +149,6 @@ def test_repeated_text_matches_brute_force(spark, rows, empty, monkeypatch, part
         assert removed == marks and r.n_bytes == len(raw)
         assert bytes(r.kept) == bytes(c for c, m in zip(raw, marks) if not m)
         assert all(a > b for a, b in zip(r.starts[1:], r.ends))
-    assert repeated_text.deduplicate(empty).count() == 0
 
 
 def test_fingerprints_and_groups_match_brute_force(spark, docs, empty, rows):
