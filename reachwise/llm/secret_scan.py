@@ -2,6 +2,7 @@
 
 A tokenizer packs words into few tokens and random strings into many. So a long string with
 few characters per token is likely a credential, unless it is a known digest or identifier.
+What looks like a name made of words is judged by the words alone.
 """
 
 from __future__ import annotations
@@ -51,19 +52,25 @@ def base_spans(text: str) -> Iterator[tuple[int, int, int]]:
 
 
 def is_known(value: str) -> bool:
-    """Whether a string is a digest, a UUID or a readable identifier."""
+    """Whether a string is a digest or a UUID."""
     bare = value.strip("=-_/")
     digest = len(bare) in DIGEST_LENGTHS and not re.search("[^0-9a-fA-F]", bare)
-    return digest or bool(UUID.fullmatch(bare)) or bool(IDENTIFIER.fullmatch(bare))
+    return digest or bool(UUID.fullmatch(bare))
+
+
+def judged_parts(value: str) -> list[str]:
+    """What a string is judged by: the words of an identifier, as numbers take many tokens; else all of it."""
+    return re.findall("[A-Za-z]+", value) if IDENTIFIER.fullmatch(value.strip("=-_/")) else [value]
 
 
 def random_spans(text: str, vocabulary: bytes, chars_per_token: float) -> Iterator[tuple[int, int, int]]:
-    """Strings of letters and digits with few characters per token."""
+    """Strings with letters, and with few characters per token."""
     for m in CANDIDATE.finditer(text):
         value = m[0]
-        if re.search("[0-9]", value) and re.search("[A-Za-z]", value) and not is_known(value):
-            pieces = (value[i : i + 1000] for i in range(0, len(value), 1000))
-            if len(value) < chars_per_token * sum(len(encoding(vocabulary).encode_ordinary(p)) for p in pieces):
+        if re.search("[A-Za-z]", value) and not is_known(value):
+            parts = judged_parts(value)
+            pieces = (p[i : i + 1000] for p in parts for i in range(0, len(p), 1000))
+            if sum(map(len, parts)) < chars_per_token * sum(len(encoding(vocabulary).encode_ordinary(p)) for p in pieces):
                 yield m.start(), 3, m.end()
 
 
