@@ -139,12 +139,15 @@ def search(
     curves are fitted on about ``sample_rows`` rows, chosen by a hash; every row is indexed.
 
     Vectors that are null, zero, of another length than most, or that hold a null or non-finite
-    component take no part. Equal vectors tie, and the smaller vec_id comes first. With fewer
-    candidates than ``most`` all are returned; an empty table gives an empty result.
+    component take no part. Equal vectors tie, and the smaller vec_id comes first. A vec_id that
+    is repeated counts once, with the smallest of its vectors, and is a query if any of its rows
+    is. With fewer candidates than ``most`` all are returned; an empty table gives an empty result.
     """
     spark = vectors.sparkSession
     rows = usable(vectors.select("vec_id", "embedding", is_query.alias("is_query")))
-    total = rows.count()
+    total, different = rows.agg(F.count("*"), F.count_distinct("vec_id")).first()
+    if different < total:
+        rows = rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"), F.max("is_query").alias("is_query"))
     share = int(min(1.0, sample_rows / max(total, 1)) * (1 << 30))
     sample = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < share).select("embedding").collect() or rows.select("embedding").take(1)
     if not sample:
