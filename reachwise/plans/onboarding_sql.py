@@ -190,6 +190,21 @@ campaigns AS (
 
 ONBOARDING_FUNNEL_SQL = f"WITH {_FUNNEL} SELECT * FROM funnel"
 
+JOURNEY_PATHS_SQL = f"""WITH {_FUNNEL.replace("CAST(captured_at AS DATE) AS d", "captured_at AS d")},
+times AS (SELECT DISTINCT customer_id, campaign_id, stage, first_date AS t FROM funnel),
+gaps AS (
+  SELECT *, coalesce(t - lag(t) OVER w > INTERVAL 168 HOUR, false)::INT AS late FROM times
+  WINDOW w AS (PARTITION BY customer_id, campaign_id ORDER BY t, stage)
+), counted AS (
+  SELECT *, sum(late) OVER (PARTITION BY customer_id, campaign_id ORDER BY t, stage) AS pauses FROM gaps
+), paths AS (
+  SELECT customer_id, campaign_id, string_agg(stage, ' > ' ORDER BY t, stage) AS path
+  FROM counted WHERE pauses = 0 GROUP BY customer_id, campaign_id
+)
+SELECT campaign_id, path, count(*) AS customers, count(*) / sum(count(*)) OVER (PARTITION BY campaign_id) AS share
+FROM paths GROUP BY campaign_id, path
+"""
+
 FUNNEL_STAGE_COUNTS_SQL = f"""WITH {_FUNNEL}
 SELECT campaign_id, stage, count(DISTINCT customer_id) AS customers, min(first_date) AS earliest,
        max(first_date) AS latest
