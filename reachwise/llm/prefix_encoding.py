@@ -29,6 +29,8 @@ SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 LOOKAHEAD = 2
 #: Pieces, and pairs of tokens, that a worker remembers.
 REMEMBERED = 1 << 18
+#: First bytes of a piece whose table is shared with other pieces.
+SHARED = 5
 
 
 def pieces(text: str, window: int = 1 << 20) -> Iterator[str]:
@@ -53,7 +55,8 @@ class PrefixEncoder:
         self.longest = max(map(len, self.ranks))
         self.halves = lru_cache(None)(self._halves)
         self.judged: dict[tuple[int, int], bool] = {}
-        self.piece_ids = lru_cache(REMEMBERED)(lambda piece: self.ids(self.extend([], piece.encode("utf-8", "replace"))))
+        self.beginning = lru_cache(REMEMBERED)(lambda piece: tuple(self.extend([], piece)))
+        self.piece_ids = lru_cache(REMEMBERED)(self._piece_ids)
 
     def _halves(self, token: int) -> tuple[int, int]:
         """The two tokens whose merge completes ``token``, which has two bytes at least."""
@@ -93,16 +96,22 @@ class PrefixEncoder:
                     continue
                 if start:
                     pair = last[start - 1], token
-                    if pair not in judged:
+                    fits = judged.get(pair)
+                    if fits is None:
                         if len(judged) >= REMEMBERED:
                             judged.clear()
-                        judged[pair] = self.apart(*pair)
-                    if not judged[pair]:
+                        fits = judged[pair] = self.apart(*pair)
+                    if not fits:
                         continue
                 last.append(token)
                 break
         return last
 
+    def _piece_ids(self, piece: str) -> tuple[int, ...]:
+        """The tokens of a piece, whose table begins with that of any piece with the same first bytes."""
+        raw = piece.encode("utf-8", "replace")
+        return self.ids(self.extend([*self.beginning(raw[:SHARED])], raw))
+
     def ids(self, last: list[int]) -> tuple[int, ...]:
         """The tokens of the longest prefix, found from its end."""
         found, end = [], len(last)
