@@ -114,13 +114,20 @@ def train(labelled: DataFrame, rows: int = 4000) -> LanguageModel:
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """doc_id, lang_pred, score (0 to 1) and ambiguous of every whole text.
 
-    A null text, or one without a letter, is ``und`` with score 0 and counts as ambiguous.
+    A null text, or one without a letter, is ``und`` with score 0 and counts as ambiguous; so is
+    every text if the model was trained without labels. Repeated rows get one row each.
     """
     return map_texts(docs, "lang_pred string, score double, ambiguous boolean", model.predict)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents whose language can be told; the rest hold no text in a known language."""
+    """The documents whose language can be told; the rest hold no text in a known language.
+
+    A model that was trained without any label knows no language, so it rejects only texts
+    without a letter. Repeated rows are judged alike; an empty table stays empty.
+    """
+    if not model.languages:
+        return filter_texts(docs, lambda texts: (any(map(str.isalpha, t or "")) for t in texts))
     return filter_texts(docs, lambda texts: (lang != UNDETERMINED and not vague for lang, _, vague in model.predict(texts)))
 
 

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachwise.llm.common import map_texts
+from reachwise.llm.common import map_texts, nested
 from reachwise.llm.components import connected_components
 from reachwise.session import materialize
 
@@ -65,58 +65,66 @@ def close_links(prints: np.ndarray, ids: np.ndarray, distance: int = DISTANCE) -
             left = left[~near]
 
 
-def near_duplicates(docs: DataFrame, size: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
-    """doc_id, fingerprint (16 hexadecimal digits) and component_id of every whole text.
-
-    ``size`` is the shingle length in words, ``distance`` (3 at most) the largest number of
-    differing bits of a link. ``component_id`` is the smallest doc_id that links lead to.
+def fingerprint_groups(docs: DataFrame, key: str, size: int, distance: int) -> DataFrame:
+    """``key`` and ``print`` of every text, and ``first``, the smallest key that links lead to.
 
-    Texts without words, null ones included, have fingerprint 0 and are linked like others.
-    Rows with a null doc_id get a fingerprint, but no component. Equal fingerprints are one
-    entry of the index, so copies cost nothing there.
+    Equal fingerprints are one entry of the index, so copies cost nothing there.
     """
     if not 0 <= distance <= 3:
         raise ValueError("the index finds fingerprints that differ in at most 3 bits")
     signed = lambda texts: ((int(np.uint64(fingerprint(t, size)).astype(np.int64)),) for t in texts)
-    prints = materialize(map_texts(docs, "print long", signed))
-    distinct = prints.where("doc_id is not null").groupBy("print").agg(F.min("doc_id").alias("first_id"))
+    prints = materialize(map_texts(docs, "print long", signed, key=key))
+    distinct = prints.where(F.col(key).isNotNull()).groupBy("print").agg(F.min(key).alias("first"))
     mask = lambda c: F.lit(int.from_bytes(bytes(255 * (k in c) for k in range(BYTES)), "little", signed=True)).cast("long")
     keys = F.array(*(F.struct(F.lit(n).alias("choice"), F.col("print").bitwiseAND(mask(c)).alias("bytes")) for n, c in enumerate(CHOICES)))
     postings = (
-        distinct.select(F.explode(keys).alias("key"), "print", "first_id")
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("print", "first_id")).alias("entries"))
-        .where(F.size("entries") > 1)
-        .select(F.col("entries.print").alias("prints"), F.col("entries.first_id").alias("ids"))
-    )
+        distinct.select(F.explode(keys).alias("key"), "print")
+        .groupBy("key").agg(F.collect_list("print").alias("prints")).where(F.size("prints") > 1).select("prints"))
 
     def link(frames: Iterator) -> Iterator:
         import pandas as pd
 
         for frame in frames:
-            found = [p for prints, ids in zip(frame["prints"], frame["ids"], strict=True) for p in close_links(np.array(prints, np.int64).view(np.uint64), ids, distance)]
+            lists = (np.array(prints, np.int64) for prints in frame["prints"])
+            found = [pair for prints in lists for pair in close_links(prints.view(np.uint64), prints, distance)]
             yield pd.DataFrame(found, columns=["node", "other"], dtype="int64")
 
     components = connected_components(postings.mapInPandas(link, "node long, other long"))
-    named = distinct.join(components, distinct.first_id == components.node, "left").select(
-        "print", F.coalesce("component", "first_id").alias("component_id")
-    )
-    return prints.join(named, "print", "left").select(
+    placed = distinct.join(components, distinct["print"] == components["node"], "left").select(
+        "print", F.coalesce("component", "print").alias("component"), "first")
+    firsts = placed.groupBy("component").agg(F.min("first").alias("first"))
+    named = placed.drop("first").join(firsts, "component").select("print", "first")
+    return prints.join(named, "print", "left").select(key, "print", "first")
+
+
+def near_duplicates(docs: DataFrame, size: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
+    """doc_id, fingerprint (16 hexadecimal digits) and component_id of every whole text.
+
+    ``size`` is the shingle length in words, ``distance`` (3 at most) the largest number of
+    differing bits of a link. ``component_id`` is the smallest doc_id that links lead to.
+
+    Texts without words, null ones included, have fingerprint 0 and are linked like others.
+    Rows with a null doc_id get a fingerprint, but no component. Repeated rows get one row each,
+    and an empty table gives an empty result.
+    """
+    return fingerprint_groups(docs, "doc_id", size, distance).select(
         "doc_id",
         F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
-        F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"),
+        F.when(F.col("doc_id").isNotNull(), F.col("first")).alias("component_id"),
     )
 
 
 def keep_first(docs: DataFrame) -> DataFrame:
     """The document with the smallest id of each near-duplicate group, once.
 
-    Documents without an id are compared with none and all stay.
+    Documents that share an id but not their text are different documents, so each is kept if
+    it is the first of its group. Documents without an id are compared with none and all stay.
     """
-    found = near_duplicates(docs.select("doc_id", "text"))
-    kept = found.where("doc_id = component_id").select("doc_id").distinct()
-    first = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
-    return first.union(docs.where("doc_id is null"))
+    named = nested(docs.where("doc_id is not null"), _id=F.col("doc_id"), _text=F.xxhash64("text"))
+    rows = named.select(F.struct("_id", "_text").alias("row"), F.col("doc.text").alias("text"))
+    kept = fingerprint_groups(rows, "row", SHINGLE, DISTANCE).where("row = first").select("row.*").distinct()
+    first = named.join(kept, ["_id", "_text"], "left_semi").dropDuplicates(["_id", "_text"])
+    return first.select("doc.*").union(docs.where("doc_id is null"))
 
 
 def group_documents(spark: SparkSession, root: str) -> DataFrame:

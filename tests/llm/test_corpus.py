@@ -74,7 +74,7 @@ def test_shards_keep_equal_texts_and_number_rows(docs, empty, rows):
 
 def test_shards_keep_the_training_order(spark, tmp_path):
     texts = [(n, prose(n, 30), "ab"[n % 2]) for n in range(300)]
-    mixed = mixing.mix(spark.createDataFrame(texts, "doc_id long, text string, source string")).localCheckpoint()
+    mixed = mixing.mix(spark.createDataFrame(texts, "doc_id long, text string, source string")).checkpoint()
     uses = mixed.select("doc.doc_id", F.explode("positions").alias("position")).collect()
     positions = collections.defaultdict(list)
     for r in sorted(uses, key=lambda r: r.position):
@@ -174,6 +174,27 @@ def test_fingerprints_and_groups_match_brute_force(spark, docs, empty, rows):
     assert simhash.keep_first(nameless).where("doc_id is null").count() == 6
 
 
+def test_documents_that_share_only_an_id_all_stay(spark):
+    texts = [(1, prose(1, 40)), (1, prose(2, 40)), (1, prose(2, 40)), (2, prose(3, 40)), (3, prose(2, 40)), (0, prose(3, 40))]
+    kept = simhash.keep_first(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == sorted({texts[0], texts[1], texts[5]})
+
+
+@pytest.mark.parametrize("labels", ["lang", "cast(null as string)", None])
+def test_pipeline_keeps_clean_documents(spark, tmp_path, labels):
+    words = {"one": "ing", "two": "keit"}
+    made = [(n, " ".join(w + end for w in prose(n, 60).split()), lang, "a") for n, (lang, end) in enumerate(list(words.items()) * 40)]
+    odd = [(200, made[4][1], "one", "a"), (201, None, None, "a"), (202, "?!", None, None), (203, made[6][1], "one", "a")]
+    table = spark.createDataFrame([*made, *odd], "doc_id long, text string, lang string, source string")
+    table = table.limit(0) if labels is None else table.withColumn("lang", F.expr(labels))
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, made[8][1])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    got = corpus_pipeline.run(spark, str(tmp_path))
+    assert got.columns[:4] == table.columns and {"shard", "slot"} <= set(got.columns)
+    ids = {r.doc_id for r in got.collect()}
+    assert ids <= set(range(80)) - {8} and len(ids) >= (0 if labels is None else 77)
+
+
 def test_close_fingerprints_are_all_linked():
     rng = np.random.default_rng(3)
     low = np.unique(rng.integers(0, 1 << 20, 400).astype(np.uint64))
