@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachwise.functions.columns import MONEY, ceil_to_step, first_true
+from reachwise.operators import audit
 from reachwise.operators import eligibility as elig
 from reachwise.operators import experiments as exp
 from reachwise.operators import spend
+from reachwise.plans.checks import SPEND_AND_GET_SEEDS
+from reachwise.plans.delivery import replace_audience
 from reachwise.presets import CampaignMeta, d
 from reachwise.session import materialize
-from reachwise.sources import sinks
 from reachwise.sources.tables import Tables
 
 
@@ -80,16 +82,21 @@ def build_audience(t: Tables, c: CampaignDefinition) -> DataFrame:
 
 
 def run_campaign(spark: SparkSession, root: str, c: CampaignDefinition) -> DataFrame:
-    """Replace the campaign's waterfall and audience tables; returns the audience without seeds."""
+    """Replace the campaign's audience table, unless a check fails; returns the audience without seeds.
+
+    The waterfall and the checks are stored beside it.
+    """
     t = Tables(spark, root)
     real = materialize(build_audience(t, c))
     flagged = elig.exclusion_flags(elig.account_base(t.account_profile, None, (c.product,)))
     waterfall = elig.waterfall_report(elig.waterfall_reason(flagged, c.rules), c.rules)
-    sinks.publish(waterfall, f"{c.name}_waterfall")
     salts = tuple(f"{c.name}:seed{n}" for n in (2, 3, 4))
     seeds = exp.append_seeds(exp.spend_and_get_seeds(real, ["tier"], ["customer_id"], salts),
                              ("scenario", "tier", "control_group"))
-    stored = sinks.publish(real.unionByName(seeds.select(*COLUMNS)), c.name)
+    checks_of = lambda _, audience: audit.audience_checks(
+        audience, waterfall, keys=["customer_id"], stratum="tier", fraction=c.holdout, required=["tier", "target"],
+        seed_groups=["tier"], expected_seeds=SPEND_AND_GET_SEEDS, step=c.step, cap=c.cap)
+    stored = replace_audience(real.unionByName(seeds.select(*COLUMNS)), waterfall, checks_of, t, c.name)
     return stored.where(~F.col("customer_id").startswith("TEST_"))
 
 

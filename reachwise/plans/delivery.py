@@ -32,8 +32,8 @@ MISSED_DATES = (dt.date(2023, 12, 29), dt.date(2023, 12, 30), dt.date(2023, 12,
 REPORTED_ONLY = ("duplicate_keys",)
 
 
-def _campaign_run(audience: DataFrame, waterfall: DataFrame, checks_of, t: Tables,
-                  name: str) -> DataFrame:
+def replace_audience(audience: DataFrame, waterfall: DataFrame, checks_of, t: Tables,
+                     name: str) -> DataFrame:
     """Check an audience, then replace its table.
 
     The waterfall counts and the checks are stored beside the audience
@@ -56,7 +56,7 @@ def seasonal_audience(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     wf = elig.waterfall_report(audiences.seasonal_population(t, with_card=False),
                                P.SEASONAL.rules)
-    return _campaign_run(audiences.build_seasonal_audience(t), wf, checks.seasonal_checks_of,
+    return replace_audience(audiences.build_seasonal_audience(t), wf, checks.seasonal_checks_of,
                          t, "seasonal_audience")
 
 
@@ -65,7 +65,7 @@ def travel_audience(spark: SparkSession, root: str) -> DataFrame:
     checks and the consent reach of its treatment rows."""
     t = Tables(spark, root)
     wf = elig.waterfall_report(audiences.travel_population(t), P.TRAVEL.rules)
-    stored = _campaign_run(audiences.build_travel_audience(t), wf, checks.travel_checks_of,
+    stored = replace_audience(audiences.build_travel_audience(t), wf, checks.travel_checks_of,
                            t, "travel_audience")
     sinks.publish(checks.consent_reach_of(t, stored), "travel_audience_consent_reach")
     return stored
@@ -76,7 +76,7 @@ def rate_audience(spark: SparkSession, root: str) -> DataFrame:
     waterfall and checks."""
     t = Tables(spark, root)
     wf = elig.waterfall_report(audiences.rate_population(t), P.RATE.rules)
-    return _campaign_run(audiences.build_rate_audience(t), wf, checks.rate_checks_of,
+    return replace_audience(audiences.build_rate_audience(t), wf, checks.rate_checks_of,
                          t, "rate_audience")
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,6 +60,18 @@ def campaign_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return sinks.publish(build_outcomes(Tables(spark, root)), "campaign_outcomes")
 
 
+def measured_attributes(t: Tables, outcomes: DataFrame) -> DataFrame:
+    """The campaigns' audience rows with ``outcomes``, such as the outcome table, in place of their stored ones.
+
+    Pass them to the engagement reports to have these read what was measured.
+    """
+    stored = t.campaign_attributes
+    same = [stored[c].eqNullSafe(outcomes[c]) for c in AUDIENCE_KEY]
+    measured = set(outcomes.columns) - set(AUDIENCE_KEY)
+    return stored.join(outcomes, reduce(and_, same)).select(
+        *[(outcomes if c in measured else stored)[c] for c in stored.columns])
+
+
 def delivery_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Customers per campaign and control flag who were reached, bounced, skipped or not contacted."""
     t = Tables(spark, root)

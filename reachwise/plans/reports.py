@@ -55,25 +55,29 @@ def attribute_engagement(spark: SparkSession, root: str) -> DataFrame:
                           "control_group", "campaign_start", "campaign_end", "days_to_action")
 
 
-def seasonal_report_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The seasonal engagement report as built, not yet published."""
+def seasonal_report_rows(spark: SparkSession, root: str, attributes: DataFrame | None = None) -> DataFrame:
+    """The seasonal engagement report as built, not yet published.
+
+    ``attributes`` are the audience rows with their outcomes: by default those stored with the
+    campaign, or freshly measured ones (see ``outcomes.measured_attributes``).
+    """
     t = Tables(spark, root)
-    return eng.campaign_report(t.campaign_attributes, t.contact_history, P.SEASONAL_REPORT,
+    return eng.campaign_report(t.campaign_attributes if attributes is None else attributes, t.contact_history, P.SEASONAL_REPORT,
                                P.EMAIL_STAGES, P.SMS_STAGES)
 
 
-def travel_report_rows(spark: SparkSession, root: str) -> DataFrame:
+def travel_report_rows(spark: SparkSession, root: str, attributes: DataFrame | None = None) -> DataFrame:
     """The travel engagement report as built, not yet published."""
     t = Tables(spark, root)
-    return eng.campaign_report(t.campaign_attributes, t.contact_history, P.TRAVEL_REPORT,
+    return eng.campaign_report(t.campaign_attributes if attributes is None else attributes, t.contact_history, P.TRAVEL_REPORT,
                                P.EMAIL_STAGES, P.SMS_STAGES, t.campaign_launches,
                                P.TRAVEL_LAUNCHES)
 
 
-def rate_report_rows(spark: SparkSession, root: str) -> DataFrame:
+def rate_report_rows(spark: SparkSession, root: str, attributes: DataFrame | None = None) -> DataFrame:
     """The rate engagement report as built, not yet published."""
     t = Tables(spark, root)
-    report = eng.campaign_report(t.campaign_attributes, t.contact_history, P.RATE_REPORT,
+    report = eng.campaign_report(t.campaign_attributes if attributes is None else attributes, t.contact_history, P.RATE_REPORT,
                                  P.EMAIL_STAGES, P.SMS_STAGES)
     return report.drop("offer")
 
@@ -120,9 +124,9 @@ def holdout_spend_comparison(spark: SparkSession, root: str) -> DataFrame:
     attrs = eng.drop_test_rows(Tables(spark, root).campaign_attributes).distinct()
     return attrs.groupBy("campaign_id", "segment", "control_group").agg(
         F.count(F.lit(1)).alias("customers"),
-        F.avg("spend_post30").cast("double").alias("mean_post30"),
-        F.avg("spend_post60").cast("double").alias("mean_post60"),
-        F.avg("spend_post90").cast("double").alias("mean_post90"),
+        F.avg(F.col("spend_post30").cast("double")).alias("mean_post30"),
+        F.avg(F.col("spend_post60").cast("double")).alias("mean_post60"),
+        F.avg(F.col("spend_post90").cast("double")).alias("mean_post90"),
         (F.count_if(F.col("spent") == "Y") / F.count(F.lit(1))).cast("double").alias("spent_share"),
     )
 

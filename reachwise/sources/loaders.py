@@ -39,9 +39,10 @@ def _land(raw: DataFrame, id_col: str, required: Sequence[str], part_name: str,
     except AnalysisException:  # the first delivery
         landed = None
     if landed is not None:
-        # Copies share their date, so only the partitions at hand need to be compared.
-        good = materialize(good.join(landed.select(part_name, id_col), [part_name, id_col], "left_anti")
-                           .select(*good.columns))
+        # Copies share their date, so only the delivery's own months or dates are read again.
+        parts = [r[0] for r in raw.where(usable).select(part.alias("part")).distinct().collect()]
+        earlier = landed.where(F.col(part_name).isin(parts)).select(part_name, id_col)
+        good = materialize(good.join(earlier, [part_name, id_col], "left_anti").select(*good.columns))
     (good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(part_name, "load_batch").parquet(target))
     (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

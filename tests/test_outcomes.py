@@ -35,6 +35,19 @@ def test_leaks_add_up_to_the_reports_check(spark):
     assert set(total) <= set(rows) and all(n[1:] == (0, 0) for n in total.values())
 
 
+def test_reports_read_measured_outcomes(spark):
+    root = os.path.join(data_dir(), "sf0.001")
+    t = Tables(spark, root)
+    stored = outcomes.campaign_outcomes(spark, root)
+    measured = outcomes.measured_attributes(t, stored)
+    assert measured.schema.names == t.campaign_attributes.columns and measured.count() == t.campaign_attributes.count()
+    spent = {(r.customer_id, r.segment): r.spend_post30 for r in stored.collect()}
+    report = reports.travel_report_rows(spark, root, measured)
+    assert report.columns == reports.travel_report_rows(spark, root).columns
+    rows = report.select("customer_id", "segment", "spend_post30").distinct().collect()
+    assert rows and all(spent[r.customer_id, r.segment] == r.spend_post30 for r in rows)
+
+
 def test_three_way_crosstab_is_complete(spark):
     cells = checks.tier_band_offer_crosstab(spark, os.path.join(data_dir(), "sf0.001")).collect()
     levels = [len({c[i] for c in cells}) for i in range(3)]
@@ -51,6 +64,10 @@ def test_campaign_is_built_from_a_definition_alone(spark):
     assert all(r.target <= 900 and (r.target == 900 or r.target % 30 == 0) for r in rows)
     assert sum(r.control_group == "Y" for r in rows) == len(rows) // 2
     assert spark.table("spring_audience").where("customer_id like 'TEST%'").count() == 5
+    assert all(r.passed for r in spark.table("spring_audience_checks").collect())
+    with pytest.raises(RuntimeError, match="target_range"):
+        campaigns.run_campaign(spark, root, dataclasses.replace(spring, cap=901))
+    assert spark.table("spring_audience").agg({"target": "max"}).first()[0] <= 900
     wrong = dataclasses.replace(spring, dates=dataclasses.replace(spring.dates, end=dt.date(2023, 1, 1)))
     with pytest.raises(ValueError, match="before start"):
         campaigns.run_campaign(spark, root, wrong)

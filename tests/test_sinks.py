@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reachwise.session import materialize
 from reachwise.sources import loaders, sinks
 from reachwise.sources.schemas import CARD_TXNS
 from tests.conftest import data_dir
@@ -92,6 +93,23 @@ def test_later_deliveries_keep_earlier_rows(spark, tmp_path):
         assert ids == ([1, 2] if name == "a" and len(ids) == 2 else [1, 2, 3])
 
 
+def test_late_events_land_in_their_date_and_earlier_ones_are_not_read(spark, tmp_path, monkeypatch):
+    day = lambda n: dt.datetime(2023, 5, n, 12)
+    schema = "event_id long, customer_id string, event_kind string, captured_at timestamp_ntz"
+    files = {"a": [(1, "x", "SENT", day(1)), (2, "x", "OPEN", day(2)), (3, None, "SENT", day(1))],
+             "b": [(2, "x", "OPEN", day(2)), (4, "TEST_1", "SENT", day(2)), (4, "TEST_1", "SENT", day(2))]}
+    target, bad, plans = str(tmp_path / "landed"), str(tmp_path / "bad"), []
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    plan = lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or df
+    monkeypatch.setattr(loaders, "materialize", lambda df: materialize(plan(df)))
+    for name, rows in files.items():
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / name))
+        landed = loaders.land_message_events(spark, str(tmp_path / name), target, bad)
+    assert sorted((r.event_id, r.captured_at.day) for r in landed.collect()) == [(1, 1), (2, 2), (4, 2)]
+    assert spark.read.parquet(bad).count() == 1
+    assert "PartitionFilters" in plans[-1] and "2023-05-02" in plans[-1] and "2023-05-01" not in plans[-1]
+
+
 def test_failed_swap_keeps_the_earlier_table(spark, tmp_path, monkeypatch):
     root, sql = str(tmp_path / "tables"), type(spark).sql
     sinks.publish_table(spark.createDataFrame([(1,)], "a int"), "t_swap", root)
