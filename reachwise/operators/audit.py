@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reachwise.functions.columns import thousands
+from reachwise.session import materialize
 
 
 def frequency(df: DataFrame, cols: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
@@ -29,16 +31,13 @@ def frequency(df: DataFrame, cols: Sequence[str], within: Sequence[str] = ()) ->
 def crosstab(df: DataFrame, *columns: str, count_name: str = "rows") -> DataFrame:
     """Dense counts: every combination of the columns' non-NULL levels, zero cells included.
 
-    Each column's levels are found on their own, so a level that occurs only
-    beside a NULL has its cells too. Rows with a NULL in any column are not
-    counted. One aggregate finds the levels and one the counts.
+    A level that occurs only beside a NULL has its cells too. Rows with a NULL in any column are
+    not counted. The rows are counted once; the levels come from those counts, and their
+    combinations are the result's own rows.
     """
-    levels = df.agg(*[F.sort_array(F.collect_set(c)).alias(c) for c in columns])
-    for c in columns:
-        levels = levels.withColumn(c, F.explode(c))
-    complete = df.dropna(subset=list(columns))
-    counts = complete.groupBy(*columns).agg(F.count(F.lit(1)).alias(count_name))
-    return levels.join(counts, list(columns), "left").select(
+    counts = materialize(df.groupBy(*columns).agg(F.count(F.lit(1)).alias(count_name)))
+    levels = [counts.where(F.col(c).isNotNull()).select(c).distinct() for c in columns]
+    return reduce(DataFrame.crossJoin, levels).join(counts, list(columns), "left").select(
         *columns, F.coalesce(count_name, F.lit(0)).cast("long").alias(count_name))
 
 
