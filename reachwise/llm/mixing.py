@@ -140,8 +140,11 @@ def mix(
 
 
 def training_order(mixed: DataFrame) -> DataFrame:
-    """The documents in training order, one row per use, with their own columns only."""
-    return mixed.select("doc", F.explode("positions").alias("position")).orderBy("position").select("doc.*")
+    """The documents in training order, one row per use, with their own columns only.
+
+    Documents at the same position, such as the first of every source, come by doc_id.
+    """
+    return mixed.select("doc", F.explode("positions").alias("position")).orderBy("position", "doc.doc_id").select("doc.*")
 
 
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -82,7 +82,8 @@ def scan(docs: DataFrame, vocabulary: bytes, chars_per_token: float = 2.0) -> Da
     """Secrets in every whole text: counts per kind, the pattern spans' digest and all spans.
 
     ``vocabulary`` is the content of a tiktoken rank file. A random string that touches a
-    pattern match is not reported again. A null or empty text has no spans. Repeated rows are
+    pattern match is not reported again, and one of fewer than 20 characters is not looked for:
+    too few tokens tell it from a word. A null or empty text has no spans. Repeated rows are
     scanned each time.
     """
 
