@@ -98,11 +98,13 @@ def onboarding_status(spark: SparkSession, root: str, as_of: dt.date | None = No
 
 def onboarding_milestones(spark: SparkSession, root: str, as_of: dt.date | None = None,
                           status: DataFrame | None = None) -> DataFrame:
-    """Rebuild the milestone table from the status rows of the same run.
+    """Rebuild the milestone table from the stored status rows of the same run.
 
-    Pass what :func:`onboarding_status` returned for that date as ``status`` to
-    read the stored rows; without it they are built again.
+    Pass what :func:`onboarding_status` returned for that date as ``status``;
+    without it, that table is rebuilt first, so that both always agree.
     """
+    if status is None:
+        status = onboarding_status(spark, root, as_of)
     rows = onboarding.onboarding_milestones_rows(spark, root, onboarding_on(as_of), status)
     return sinks.publish(rows, "onboarding_milestones")
 

@@ -86,3 +86,6 @@ def test_milestones_from_stored_status_rows(spark):
     built = onboarding.onboarding_milestones_rows(spark, root, preset)
     assert read.schema == built.schema and read.count() == built.count() > 0
     assert read.exceptAll(built).count() == 0
+    stored = delivery.onboarding_milestones(spark, root, dt.date(2023, 12, 31))
+    assert stored.schema.names == built.schema.names and stored.exceptAll(built).count() == 0
+    assert spark.table("onboarding_status").exceptAll(status).count() == 0
