@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from reachwise import presets as P
 from reachwise.sources.schemas import CARD_TXNS, MESSAGE_EVENTS, TABLES
-from reachwise.streaming import maintained
+from reachwise.streaming import maintained, rewards
 
 
 def rows_for(schema, dicts):
@@ -77,3 +77,34 @@ def test_postings_in_any_order_all_count(spark, tmp_path):
         maintained.start_monthly_spend(stream(), changes + "-posted", changes, cp).awaitTermination()
     assert [tuple(r) for r in maintained.monthly_spend_table(spark, changes).collect()] == [
         ("0000000000000001", "202305", Decimal("30.00"), 3)]
+
+
+def test_rewards_are_revised_by_late_postings_and_granted_once(spark, tmp_path):
+    src, days, grants, cp = (str(tmp_path / x) for x in ("src", "days", "grants", "cp"))
+    date, ts = dt.date.fromisoformat, dt.datetime.fromisoformat
+    account, start, end = "0000000000000001", date("2023-11-01"), date("2023-11-30")
+    attributes = spark.createDataFrame(rows_for(TABLES["campaign_attributes"], [
+        dict(customer_id=c, campaign_id=5001, offer=50, target=Decimal("100.00"), campaign_start=start, campaign_end=end, control_group=g)
+        for c, g in ((account, "N"), (account, "N"), ("0000000000000002", "N"), ("0000000000000003", "Y"), ("TEST_1", "N"))]),
+        TABLES["campaign_attributes"])
+    contacts = spark.createDataFrame(rows_for(TABLES["contact_history"], [
+        dict(customer_id=account, campaign_id=9, activated_at=ts(at)) for at in ("2023-10-30T09:00:00", "2023-11-05T09:00:00")]),
+        TABLES["contact_history"])
+    offers = rewards.reward_offers(attributes, contacts)
+
+    def post(name, *txns):
+        deliver(spark, src, name, CARD_TXNS, [dict(
+            txn_id=i, account_id=account, txn_date=date(day), posted_at=ts("2023-12-01T08:00:00"), txn_type="SCH",
+            amount=Decimal(amount), business_unit=330) for i, day, amount in txns])
+        stream = spark.readStream.schema(CARD_TXNS).option("maxFilesPerTrigger", 1).parquet(os.path.join(src, "*"))
+        rewards.start_reward_tracking(stream, offers, days, grants, cp).awaitTermination()
+        return {r.customer_id: tuple(r)[6:] for r in rewards.reward_table(spark, offers, days, grants).collect()}
+
+    unspent = (Decimal("0.00"), None, None, None, 0)
+    first = post("0001", (1, "2023-11-20", "60.00"), (1, "2023-11-20", "60.00"), (2, "2023-12-01", "90.00"), (3, "2023-11-20", "-5.00"))
+    assert first == {account: (Decimal("60.00"), None, date("2023-11-05"), None, 0), "0000000000000002": unspent}
+    second = post("0002", (1, "2023-11-20", "60.00"), (4, "2023-11-25", "40.00"))
+    assert second[account] == (Decimal("100.00"), date("2023-11-25"), date("2023-11-05"), date("2023-11-25"), 50)
+    third = post("0003", (5, "2023-11-02", "70.00"))
+    assert third[account] == (Decimal("170.00"), date("2023-11-20"), date("2023-11-05"), date("2023-11-20"), 50)
+    assert spark.read.parquet(grants).count() == 1
