@@ -2,20 +2,19 @@
 
 Several space-filling curves order the projected vectors. Rows that are near on a curve are
 mostly near in space, so each query is compared with its neighbouring keys on every curve and
-the finds are merged and reranked. The tenth distance so found bounds the search: the second
-pass looks only into runs of the curve that can hold a nearer vector.
+the finds are merged and reranked. The tenth distance so found bounds the search: each query
+is then joined with the regions of the curve that can hold a nearer vector.
 """
 
 from __future__ import annotations
 
 import functools
-import itertools
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +23,10 @@ from reachwise.session import materialize
 FOUND = "query_id long, vec_id long, score double"
 #: Projected dimensions of a curve and bits of each; a key fits a positive long.
 AXES, BITS = 8, 7
-#: Rows compared at a time, and queries sent to the executors at a time.
-BLOCK, QUERIES = 2048, 20_000
+#: Rows compared at a time, and about how many rows and queries meet in one task.
+BLOCK, ROWS, QUERIES = 2048, 1 << 15, 1 << 14
+#: Most regions of the first curve; the driver holds a centre and a radius of each.
+REGIONS = 2048
 
 
 def hilbert_keys(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -130,6 +131,67 @@ def usable(vectors: DataFrame) -> DataFrame:
     return kept.withColumn("embedding", F.col("embedding").cast("array<double>"))
 
 
+def ball(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A centre and a radius that hold all rows of a region."""
+    region, centres, radii = None, [], []
+    for frame in frames:
+        for start in range(0, len(frame), BLOCK):
+            rows = np.stack(frame["embedding"].iloc[start : start + BLOCK].to_numpy())
+            region = frame["region"].iloc[0]
+            centres.append(rows.mean(0))
+            radii.append(np.sqrt(np.square(rows - centres[-1]).sum(1).max()))
+    if centres:
+        centre = np.mean(centres, 0)
+        radius = (np.sqrt(np.square(np.array(centres) - centre).sum(1)) + radii).max()
+        yield pd.DataFrame({"region": [region], "centre": [centre], "radius": [radius]})
+
+
+def within_reach(vectors: np.ndarray, limits: np.ndarray, centre: np.ndarray, radius: float) -> np.ndarray:
+    """Which queries can have a row within their limit inside the ball."""
+    return np.flatnonzero(np.sqrt(np.square(vectors - centre).sum(1)) - radius <= limits * (1 + 1e-9) + 1e-9)
+
+
+def complete(asked: DataFrame, queries: int, indexed: DataFrame, total: int, most: int) -> DataFrame:
+    """The ``most`` nearest rows within each query's ``limit``, found in every region that its limit reaches.
+
+    Queries and rows meet in a join on region, part of the region and group of queries, so that
+    neither a large region nor a query set of any size lies whole in one task.
+    """
+    balls = [(r.region, np.array(r.centre), r.radius) for r in indexed.select("region", "embedding").mapInPandas(
+        ball, "region int, centre array<double>, radius double").collect()]
+    parts, groups = ceil(total / max(len(balls), 1) / ROWS) or 1, ceil(queries / QUERIES) or 1
+
+    def route(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            if len(frame):
+                vectors, limits = np.stack(frame["embedding"].to_numpy()), frame["limit"].to_numpy()
+                for region, centre, radius in balls:
+                    yield frame.iloc[within_reach(vectors, limits, centre, radius)].assign(region=region)
+
+    def compare(asked: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
+        if len(asked) and len(rows):
+            ids, vectors, limits = asked["vec_id"].to_numpy(), np.stack(asked["embedding"].to_numpy()), asked["limit"].to_numpy()
+            rows = rows.sort_values(["key", "vec_id"])
+            for start in range(0, len(rows), BLOCK):
+                part = rows.iloc[start : start + BLOCK]
+                block = np.stack(part["embedding"].to_numpy())
+                centre = block.mean(0)
+                near = within_reach(vectors, limits, centre, np.sqrt(np.square(block - centre).sum(1).max()))
+                for q in (near[k : k + 128] for k in range(0, len(near), 128)):
+                    found.append(nearest(vectors[q], ids[q], block, part["vec_id"].to_numpy(), most, limits[q]))
+        return top(pd.concat(found), most)
+
+    dealt = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    routed = asked.mapInPandas(route, "vec_id long, embedding array<double>, limit double, region int")
+    left = routed.withColumn("group", dealt(groups)).withColumn("part", every(parts))
+    right = indexed.select("vec_id", "embedding", "region", F.col("keys")[0].alias("key"))
+    right = right.withColumn("part", dealt(parts)).withColumn("group", every(groups))
+    meet = ["region", "part", "group"]
+    return left.groupBy(*meet).cogroup(right.groupBy(*meet)).applyInPandas(compare, FOUND)
+
+
 def search(
     vectors: DataFrame, is_query: Column, most: int = 10, curves: int = 4, window: int = 64, sample_rows: int = 5000
 ) -> DataFrame:
@@ -159,12 +221,15 @@ def search(
             if len(frame):
                 yield frame.assign(keys=list(fitted.keys(np.stack(frame["embedding"].to_numpy()))))
 
+    regions = min(REGIONS, max(ceil(total / ROWS), spark.sparkContext.defaultParallelism))
+
     def along(df: DataFrame, k: int) -> DataFrame:
         keyed = df.withColumn("key", F.col("keys")[k])
-        return keyed.repartitionByRange("key", "vec_id").sortWithinPartitions("key", "vec_id").drop("key")
+        return keyed.repartitionByRange(regions, "key", "vec_id").sortWithinPartitions("key", "vec_id").drop("key")
 
     keyed = rows.mapInPandas(index, "vec_id long, embedding array<double>, is_query boolean, keys array<long>")
-    indexed = materialize(along(keyed, 0))  # kept in the order of the first curve, which every later pass reads
+    # Kept in the order of the first curve, whose partitions are the regions that the last pass searches.
+    indexed = materialize(along(keyed, 0).withColumn("region", F.spark_partition_id()))
 
     def neighbours(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for ids, asked, batch in blocks(frames, 2 * window):
@@ -174,35 +239,13 @@ def search(
                 if len(here):
                     yield nearest(batch[here], ids[here], batch[around], ids[around], most)
 
-    found = functools.reduce(DataFrame.union, ((along(indexed, k) if k else indexed).drop("keys").mapInPandas(neighbours, FOUND) for k in range(curves)))
+    found = functools.reduce(DataFrame.union, ((along(indexed, k) if k else indexed).select("vec_id", "embedding", "is_query").mapInPandas(neighbours, FOUND) for k in range(curves)))
     full = F.when(F.count("*") == most, F.max("score")).otherwise(float("inf"))
     limits = ranked(found.distinct(), most).groupBy(F.col("query_id").alias("vec_id")).agg(full.alias("limit"))
-    asked = indexed.where("is_query").join(limits, "vec_id", "left").select("vec_id", "embedding", F.coalesce("limit", F.lit(float("inf"))))
+    asked = indexed.where("is_query").join(limits, "vec_id", "left").select("vec_id", "embedding", F.coalesce("limit", F.lit(float("inf"))).alias("limit"))
     asked = materialize(asked)
-    parts, queries = [], asked.toLocalIterator()
-    while chunk := list(itertools.islice(queries, QUERIES)):
-        arrays = tuple(np.array(column) for column in zip(*chunk, strict=True))
-        parts.append(indexed.drop("keys").mapInPandas(_completion(spark.sparkContext.broadcast(arrays), most), FOUND))
-    if not parts:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    return ranked(functools.reduce(DataFrame.union, parts), most).select("query_id", "rank", "vec_id", "score")
-
-
-def _completion(queries: Broadcast, most: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Finds all rows within each query's limit; a run of the curve that lies beyond it is left."""
-
-    def complete(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, vectors, limits = queries.value
-        for row_ids, _, rows in blocks(frames):
-            centre = rows.mean(0)
-            radius = np.sqrt(np.square(rows - centre).sum(1).max())
-            reach = np.sqrt(np.square(vectors - centre).sum(1)) - radius
-            near = np.flatnonzero(reach <= limits * (1 + 1e-9) + 1e-9)
-            for start in range(0, len(near), 128):
-                q = near[start : start + 128]
-                yield nearest(vectors[q], ids[q], rows, row_ids, most, limits[q])
-
-    return complete
+    found = complete(asked, asked.count(), indexed, total, most)
+    return ranked(found, most).select("query_id", "rank", "vec_id", "score")
 
 
 def ranked(found: DataFrame, most: int) -> DataFrame:
