@@ -4,12 +4,13 @@ Fingerprints that differ in at most 3 of 64 bits differ in at most 3 of 8 bytes,
 share at least 5 bytes in place. The index holds, for every fingerprint, 14 choices of four
 byte positions, such that any 3 differing bytes leave one choice untouched. Within a posting
 list the shared bytes are counted, pairs with fewer than 5 are left, and the rest is verified.
+Long lists are first split by what close fingerprints share besides those four bytes.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -27,6 +28,8 @@ BYTES = 8
 #: The 14 sets of four byte positions whose numbers cancel out under exclusive or. Every three
 #: positions lie in exactly one set, and the other four positions form a set too.
 CHOICES = [c for c in itertools.combinations(range(BYTES), 4) if c[0] ^ c[1] ^ c[2] ^ c[3] == 0]
+#: A posting list of more fingerprints is split.
+LONG = 5000
 _hash = partial(xxhash.xxh64_intdigest, seed=42)
 
 
@@ -65,6 +68,56 @@ def close_links(prints: np.ndarray, ids: np.ndarray, distance: int = DISTANCE) -
             left = left[~near]
 
 
+def bits(places: Iterable[int]) -> int:
+    """A signed 64-bit mask of the given bits."""
+    return int(np.uint64(sum(1 << place for place in places)).astype(np.int64))
+
+
+def masks() -> dict[int, list[int]]:
+    """The mask of each choice of four bytes, with the 16 masks that split its long lists.
+
+    Fingerprints that share those bytes and differ in at most 3 bits also share one of the
+    other four bytes, and one quarter of the 24 bits then left. So no link is lost, and the
+    18 bits that remain free bound the length of a list.
+    """
+    found = {}
+    for choice in CHOICES:
+        shared = [8 * byte + bit for byte in choice for bit in range(8)]
+        finer = []
+        for byte in set(range(BYTES)) - set(choice):
+            more = shared + [8 * byte + bit for bit in range(8)]
+            free = [place for place in range(64) if place not in more]
+            finer += [bits(more + free[k : k + 6]) for k in range(0, 24, 6)]
+        found[bits(shared)] = finer
+    return found
+
+
+def posting_lists(prints: DataFrame) -> DataFrame:
+    """Lists of different fingerprints that share bits in place; every close pair is in at least one."""
+    splits = {shared: F.array(*(F.lit(m).cast("long") for m in finer)) for shared, finer in masks().items()}
+    finer = F.create_map(*itertools.chain(*((F.lit(shared), split) for shared, split in splits.items())))
+    key = F.struct("mask", F.col("print").bitwiseAND(F.col("mask")).alias("bits")).alias("key")
+    postings = prints.select("print", F.explode(F.array(*map(F.lit, splits))).alias("mask")).select(key, "print")
+    long = postings.groupBy("key").count().where(F.col("count") > LONG).select("key", F.lit(True).alias("is_long"))
+    chosen = F.when(F.col("is_long"), finer[F.col("key.mask")]).otherwise(F.array("key.mask"))
+    split = postings.join(long, "key", "left").select("print", F.explode(chosen).alias("mask")).select(key, "print")
+    return split.groupBy("key").agg(F.collect_list("print").alias("prints")).where(F.size("prints") > 1).select("prints")
+
+
+def links(prints: DataFrame, distance: int) -> DataFrame:
+    """``node`` and ``other``: pairs that connect all fingerprints within ``distance`` bits."""
+
+    def link(frames: Iterator) -> Iterator:
+        import pandas as pd
+
+        for frame in frames:
+            lists = (np.array(found, np.int64) for found in frame["prints"])
+            pairs = [pair for found in lists for pair in close_links(found.view(np.uint64), found, distance)]
+            yield pd.DataFrame(pairs, columns=["node", "other"], dtype="int64")
+
+    return posting_lists(prints).mapInPandas(link, "node long, other long")
+
+
 def fingerprint_groups(docs: DataFrame, key: str, size: int, distance: int) -> DataFrame:
     """``key`` and ``print`` of every text, and ``first``, the smallest key that links lead to.
 
@@ -75,21 +128,7 @@ def fingerprint_groups(docs: DataFrame, key: str, size: int, distance: int) -> D
     signed = lambda texts: ((int(np.uint64(fingerprint(t, size)).astype(np.int64)),) for t in texts)
     prints = materialize(map_texts(docs, "print long", signed, key=key))
     distinct = prints.where(F.col(key).isNotNull()).groupBy("print").agg(F.min(key).alias("first"))
-    mask = lambda c: F.lit(int.from_bytes(bytes(255 * (k in c) for k in range(BYTES)), "little", signed=True)).cast("long")
-    keys = F.array(*(F.struct(F.lit(n).alias("choice"), F.col("print").bitwiseAND(mask(c)).alias("bytes")) for n, c in enumerate(CHOICES)))
-    postings = (
-        distinct.select(F.explode(keys).alias("key"), "print")
-        .groupBy("key").agg(F.collect_list("print").alias("prints")).where(F.size("prints") > 1).select("prints"))
-
-    def link(frames: Iterator) -> Iterator:
-        import pandas as pd
-
-        for frame in frames:
-            lists = (np.array(prints, np.int64) for prints in frame["prints"])
-            found = [pair for prints in lists for pair in close_links(prints.view(np.uint64), prints, distance)]
-            yield pd.DataFrame(found, columns=["node", "other"], dtype="int64")
-
-    components = connected_components(postings.mapInPandas(link, "node long, other long"))
+    components = connected_components(links(distinct.select("print"), distance))
     placed = distinct.join(components, distinct["print"] == components["node"], "left").select(
         "print", F.coalesce("component", "print").alias("component"), "first")
     firsts = placed.groupBy("component").agg(F.min("first").alias("first"))

@@ -207,3 +207,21 @@ def test_close_fingerprints_are_all_linked():
     for a in range(len(low)):
         for b in np.flatnonzero(np.bitwise_count(low ^ low[a]) <= 3):
             assert find(a) == find(int(b))
+
+
+def test_long_posting_lists_are_split_without_losing_links(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "LONG", 200)
+    rng = np.random.default_rng(5)
+    alone = rng.integers(0, 1 << 32, 4000).astype(np.uint64) << np.uint64(32) | np.uint64(0xC0FFEE11)
+    flips = np.array([sum(1 << int(b) for b in rng.choice(64, 3, replace=False)) for _ in range(1000)], np.uint64)
+    every = np.unique(np.concatenate([alone, alone[:1000] ^ flips]))
+    prints = spark.createDataFrame([(int(p),) for p in every.view(np.int64)], "print long").repartition(4)
+    assert simhash.posting_lists(prints).agg(F.max(F.size("prints"))).first()[0] <= 200
+    part = {int(p): int(p) for p in every.view(np.int64)}
+    find = lambda x: x if part[x] == x else find(part[x])
+    for a, b in simhash.links(prints, 3).collect():
+        assert ((a ^ b) & (1 << 64) - 1).bit_count() <= 3
+        part[find(a)] = find(b)
+    for p in every:
+        for other in every[np.bitwise_count(every ^ p) <= 3]:
+            assert find(int(p.astype(np.int64))) == find(int(other.astype(np.int64)))
