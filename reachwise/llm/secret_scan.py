@@ -23,7 +23,7 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]+")
 #: Words, numbers and separators only: names of files, variables and paths.
 IDENTIFIER = re.compile(r"(?:[A-Z]?[a-z]{3,}+|[A-Z]{3,}+|[0-9]{1,8}+|[-_/=])++")
 UUID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.IGNORECASE)
@@ -63,11 +63,11 @@ def judged_parts(value: str) -> list[str]:
     return re.findall("[A-Za-z]+", value) if IDENTIFIER.fullmatch(value.strip("=-_/")) else [value]
 
 
-def random_spans(text: str, vocabulary: bytes, chars_per_token: float) -> Iterator[tuple[int, int, int]]:
-    """Strings with letters, and with few characters per token."""
+def random_spans(text: str, vocabulary: bytes, chars_per_token: float, shortest: int) -> Iterator[tuple[int, int, int]]:
+    """Strings with letters, of ``shortest`` characters or more and with few characters per token."""
     for m in CANDIDATE.finditer(text):
         value = m[0]
-        if re.search("[A-Za-z]", value) and not is_known(value):
+        if len(value) >= shortest and re.search("[A-Za-z]", value) and not is_known(value):
             parts = judged_parts(value)
             pieces = (p[i : i + 1000] for p in parts for i in range(0, len(p), 1000))
             if sum(map(len, parts)) < chars_per_token * sum(len(encoding(vocabulary).encode_ordinary(p)) for p in pieces):
@@ -78,19 +78,19 @@ def joined(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in sorted(spans))
 
 
-def scan(docs: DataFrame, vocabulary: bytes, chars_per_token: float = 2.0) -> DataFrame:
+def scan(docs: DataFrame, vocabulary: bytes, chars_per_token: float = 2.0, shortest: int = 16) -> DataFrame:
     """Secrets in every whole text: counts per kind, the pattern spans' digest and all spans.
 
     ``vocabulary`` is the content of a tiktoken rank file. A random string that touches a
-    pattern match is not reported again, and one of fewer than 20 characters is not looked for:
-    too few tokens tell it from a word. A null or empty text has no spans. Repeated rows are
+    pattern match is not reported again, and one of fewer than ``shortest`` characters is not
+    looked for: in short strings, rare words take as many tokens as random ones. A null or empty text has no spans. Repeated rows are
     scanned each time.
     """
 
     def rows(texts: list[str | None]) -> Iterator[tuple]:
         for text in texts:
             found = sorted(base_spans(text or ""))
-            more = [s for s in random_spans(text or "", vocabulary, chars_per_token) if not any(f[0] < s[2] and s[0] < f[2] for f in found)]
+            more = [s for s in random_spans(text or "", vocabulary, chars_per_token, shortest) if not any(f[0] < s[2] and s[0] < f[2] for f in found)]
             counts = [sum(f[1] == kind for f in found) for kind in range(3)]
             yield *counts, len(more), hashlib.sha256(joined(found).encode()).hexdigest(), joined(found + more)
 
