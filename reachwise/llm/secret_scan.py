@@ -23,7 +23,7 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]+")
+CANDIDATE = r"[A-Za-z0-9+/_=-]{%d,}"
 #: Words, numbers and separators only: names of files, variables and paths.
 IDENTIFIER = re.compile(r"(?:[A-Z]?[a-z]{3,}+|[A-Z]{3,}+|[0-9]{1,8}+|[-_/=])++")
 UUID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.IGNORECASE)
@@ -65,9 +65,9 @@ def judged_parts(value: str) -> list[str]:
 
 def random_spans(text: str, vocabulary: bytes, chars_per_token: float, shortest: int) -> Iterator[tuple[int, int, int]]:
     """Strings with letters, of ``shortest`` characters or more and with few characters per token."""
-    for m in CANDIDATE.finditer(text):
+    for m in re.finditer(CANDIDATE % shortest, text):
         value = m[0]
-        if len(value) >= shortest and re.search("[A-Za-z]", value) and not is_known(value):
+        if re.search("[A-Za-z]", value) and not is_known(value):
             parts = judged_parts(value)
             pieces = (p[i : i + 1000] for p in parts for i in range(0, len(p), 1000))
             if sum(map(len, parts)) < chars_per_token * sum(len(encoding(vocabulary).encode_ordinary(p)) for p in pieces):
