@@ -8,6 +8,7 @@ What looks like a name made of words is judged by the words alone.
 from __future__ import annotations
 
 import base64
+import functools
 import hashlib
 import os
 import re
@@ -30,18 +31,15 @@ UUID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.IGNORECASE)
 #: Hexadecimal lengths of MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512.
 DIGEST_LENGTHS = (32, 40, 56, 64, 96, 128)
 TOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_encodings: dict[str, object] = {}
 
 
+@functools.lru_cache(maxsize=1)
 def encoding(vocabulary: bytes):
     """The tokenizer of a rank file's content, built once per worker process."""
     import tiktoken
 
-    key = hashlib.sha256(vocabulary).hexdigest()
-    if key not in _encodings:
-        ranks = {base64.b64decode(t): int(n) for t, n in map(bytes.split, vocabulary.splitlines())}
-        _encodings[key] = tiktoken.Encoding("secrets", pat_str=TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return _encodings[key]
+    ranks = {base64.b64decode(t): int(n) for t, n in map(bytes.split, vocabulary.splitlines())}
+    return tiktoken.Encoding("secrets", pat_str=TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def base_spans(text: str) -> Iterator[tuple[int, int, int]]:
