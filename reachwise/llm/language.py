@@ -6,6 +6,7 @@ codeword with the smallest summed loss wins, and near ties are flagged as ambigu
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -75,9 +76,11 @@ class LanguageModel:
 
 
 def fit_bits(x: np.ndarray, y: np.ndarray, steps: int = 300, penalty: float = 1e-5) -> tuple[np.ndarray, np.ndarray]:
-    """Logistic regression of every code bit at once, by accelerated gradient steps."""
-    w = np.zeros((x.shape[1] + 1, y.shape[1]), np.float32)
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
+    """Logistic regression of every code bit at once, by accelerated gradient steps.
+
+    The last column of ``x`` holds ones; its weights are the bias.
+    """
+    w = np.zeros((x.shape[1], y.shape[1]), np.float32)
     ahead, rate = w.copy(), 2.0
     for k in range(steps):
         slope = -y / (1 + np.exp(np.clip(y * (x @ ahead), -30, 30)))
@@ -91,7 +94,8 @@ def train(labelled: DataFrame, rows: int = 4000) -> LanguageModel:
 
     ``rows`` bounds the sample; languages share it evenly, and a language with fewer documents
     gives all. Documents are chosen by a hash of their id, their texts are read whole, and only
-    n-gram features reach the driver. Null languages and null texts teach nothing.
+    n-gram features reach the driver, compressed, as most of them are zero. Null languages and
+    null texts teach nothing.
     """
     labelled = labelled.where("lang is not null and text is not null")
     counts = {lang: n for lang, n in labelled.groupBy("lang").count().collect()}
@@ -100,13 +104,15 @@ def train(labelled: DataFrame, rows: int = 4000) -> LanguageModel:
     draw = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1_000_000)) / 1e6
     share = F.create_map(*(F.lit(v) for lang, n in counts.items() for v in (lang, rows / len(counts) / n)))
     chosen = labelled.where(draw < share[F.col("lang")])
-    features = lambda texts: ((x.tobytes(),) for x in gram_features(texts))
+    features = lambda texts: ((zlib.compress(x.tobytes(), 1),) for x in gram_features(texts))
     sample = map_texts(chosen.select("lang", "text"), "features binary", features, key="lang").collect()
     languages = sorted({r[0] for r in sample})
     if not languages:
         return LanguageModel((), np.zeros((0, 0)), np.zeros((0, 0)), np.zeros(0))
     code = codewords(len(languages))
-    x = np.stack([np.frombuffer(r[1], np.float32) for r in sample])
+    x = np.ones((len(sample), (1 << BUCKET_BITS) + 1), np.float32)
+    for row, (_, packed) in zip(x, sample, strict=True):
+        row[:-1] = np.frombuffer(zlib.decompress(packed), np.float32)
     y = code[[languages.index(r[0]) for r in sample]].astype(np.float32)
     return LanguageModel(tuple(languages), code, *fit_bits(x, y))
 
