@@ -108,3 +108,16 @@ def test_rewards_are_revised_by_late_postings_and_granted_once(spark, tmp_path):
     third = post("0003", (5, "2023-11-02", "70.00"))
     assert third[account] == (Decimal("170.00"), date("2023-11-20"), date("2023-11-05"), date("2023-11-20"), 50)
     assert spark.read.parquet(grants).count() == 1
+
+
+def test_reward_batches_save_nothing_for_each_shuffle_partition(spark, tmp_path):
+    src, counted, grants, cp = (str(tmp_path / x) for x in ("src", "counted", "grants", "cp"))
+    day = dt.date(2023, 11, 5)
+    offers = spark.createDataFrame([("a", 5001, 50, Decimal("9.00"), day, day, day)],
+                                   "customer_id string, campaign_id long, offer int, target decimal(18,2), campaign_start date, campaign_end date, activated_on date")
+    deliver(spark, src, "0001", CARD_TXNS, [dict(txn_id=i, account_id=a, txn_date=day, txn_type="SCH", amount=Decimal("5.00"))
+                                            for i, a in ((1, "a"), (2, "a"), (2, "a"), (3, "b"))])
+    stream = spark.readStream.schema(CARD_TXNS).parquet(os.path.join(src, "*"))
+    rewards.start_reward_tracking(stream, offers, counted, grants, cp).awaitTermination()
+    assert [(r.spend, r.reward) for r in rewards.reward_table(spark, offers, counted, grants).collect()] == [(Decimal("10.00"), 50)]
+    assert not os.path.exists(os.path.join(cp, "state"))
