@@ -1,10 +1,12 @@
 """Continuously maintained tables from arriving events.
 
-The funnel keeps its running state in Spark's checkpointed state store, the
-monthly totals in stored batches of transactions. Both publish each micro-batch's changed keys to a change log, one folder per batch
-id. A batch that is re-run after a failure overwrites its own folder, so the
-log is exactly-once, and a restart resumes from the checkpoint without losing
-or double-counting events. The maintained table is the latest change per key.
+Each micro-batch publishes to a change log, one folder per batch id: the funnel
+its own earliest dates, the monthly totals the new totals of the keys it
+changed. A batch that is re-run after a failure overwrites its own folder, so
+the log is exactly-once, and a restart resumes from the checkpoint without
+losing or double-counting events. The maintained funnel is the earliest date
+per key, the maintained totals are the latest change per key. No state has to
+be loaded and saved for every shuffle partition of every batch.
 """
 
 from __future__ import annotations
@@ -24,34 +26,26 @@ KEY_FUNNEL = ("customer_id", "campaign_id", "stage")
 KEY_MONTHLY = ("account_id", "month_key")
 
 
-def _change_log_writer(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
-    return write
-
-
-def _start(rows: DataFrame, changes: str, checkpoint: str, name: str,
-           available_now: bool) -> StreamingQuery:
-    writer = (rows.writeStream.outputMode("update").queryName(name)
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(_change_log_writer(changes)))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
-
 def start_first_touch_funnel(events: DataFrame, launches: DataFrame, preset: FunnelPreset,
                              changes: str, checkpoint: str,
                              available_now: bool = True) -> StreamingQuery:
     """Maintain the earliest date per (customer, campaign, stage).
 
     ``events`` is a streaming DataFrame of message events and ``launches`` a
-    static table. The state holds one minimum per key: a repeated delivery
-    cannot lower it and a late event with an earlier capture date does, so
-    the result does not depend on arrival order.
+    static table. Each batch logs one minimum per key, and the least of them
+    counts: a repeated delivery cannot lower it and a late event with an
+    earlier capture date does, so the result does not depend on arrival order.
     """
     campaigns = eng.funnel_campaigns(launches, preset)
-    firsts = eng.funnel_first_touch(events, campaigns, preset)
-    return _start(firsts, changes, checkpoint, "first_touch_funnel", available_now)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (eng.funnel_first_touch(batch, campaigns, preset)
+         .write.mode("overwrite").parquet(os.path.join(changes, f"batch_id={batch_id}")))
+
+    writer = (events.writeStream.queryName("first_touch_funnel").option("checkpointLocation", checkpoint)
+              .foreachBatch(write))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
 
 
 def latest(changes: DataFrame, keys) -> DataFrame:
@@ -62,6 +56,13 @@ def latest(changes: DataFrame, keys) -> DataFrame:
             .select(*keys, "_v.*"))
 
 
+def _merged(changes: DataFrame, keys) -> DataFrame:
+    """One row per key: the funnel's earliest date, or the last change of the totals."""
+    if tuple(keys) == KEY_FUNNEL:
+        return changes.groupBy(*keys).agg(F.min("first_date").alias("first_date"))
+    return latest(changes, keys)
+
+
 def _snapshot(spark: SparkSession, snapshots: str | None) -> tuple[DataFrame | None, int]:
     """The newest snapshot (as change rows at its batch id) and that batch id."""
     if not snapshots:
@@ -87,7 +88,7 @@ def current(spark: SparkSession, changes: str, keys, snapshots: str | None = Non
     log = spark.read.parquet(changes)
     tail = log.where(F.col("batch_id") > upto) if snap is not None else log
     rows = tail if snap is None else snap.unionByName(tail.select(*snap.columns))
-    return latest(rows, keys)
+    return _merged(rows, keys)
 
 
 def compact(spark: SparkSession, changes: str, keys, snapshots: str) -> str:

@@ -121,3 +121,20 @@ def test_reward_batches_save_nothing_for_each_shuffle_partition(spark, tmp_path)
     rewards.start_reward_tracking(stream, offers, counted, grants, cp).awaitTermination()
     assert [(r.spend, r.reward) for r in rewards.reward_table(spark, offers, counted, grants).collect()] == [(Decimal("10.00"), 50)]
     assert not os.path.exists(os.path.join(cp, "state"))
+
+
+def test_funnel_keeps_the_earliest_date_without_saved_state(spark, tmp_path):
+    src, changes, cp, snaps = (str(tmp_path / x) for x in ("src", "changes", "cp", "snaps"))
+    launches = spark.createDataFrame(rows_for(TABLES["campaign_launches"], [dict(
+        campaign_id=8001, campaign_name="OB_W23_Day3_Welcome_EDM", strategy="Onboarding Journey",
+        program="Welcome23", status="C", launch_type="S")]), TABLES["campaign_launches"])
+    for n, day in enumerate((20, 15, 25)):
+        deliver(spark, src, f"{n:04d}", MESSAGE_EVENTS, [dict(
+            event_id=n, customer_id="c1", campaign_id=8001, event_kind="OPEN", captured_at=dt.datetime(2023, 8, day))])
+        maintained.start_first_touch_funnel(events_stream(spark, src), launches, P.FUNNEL, changes, cp).awaitTermination()
+        if n == 1:
+            maintained.compact(spark, changes, maintained.KEY_FUNNEL, snaps)
+    for kept in (None, snaps):
+        rows = maintained.first_touch_funnel_table(spark, changes, launches, P.FUNNEL, kept).collect()
+        assert [r.first_date for r in rows] == [dt.date(2023, 8, 15)]
+    assert not os.path.exists(os.path.join(cp, "state"))
